@@ -198,3 +198,77 @@ class Warehouse:
     @cached_property
     def retry_risk(self) -> DataFrame:
         return facts.retry_risk_scores(self.lifecycle, self.heavy_rain, self.calendar_risk)
+
+
+WAREHOUSE_TABLES = ("dim_date", "dim_zone", "dim_weather", "dim_weather_for_bi", "dim_driver",
+                    "dim_failed_reason", "fact_order_lifecycle", "fact_delivery_attempts",
+                    "fact_driver_daily_kpi")
+
+
+def build_warehouse(wh: Warehouse) -> DataFrame:
+    """Write every dimension before the facts that use it, then the facts.
+
+    Returns one row per table written with its row count (counted from the
+    written files).  Needs a warehouse with an output folder.
+    """
+    if not wh.out_dir:
+        raise ValueError("build_warehouse needs an output folder")
+    order = [("dim_date", lambda: wh.dim_date), ("dim_zone", lambda: wh.dim_zone),
+             ("dim_weather", lambda: wh.dim_weather), ("dim_driver", lambda: wh.dim_driver),
+             ("dim_failed_reason", lambda: wh.dim_failed_reason),
+             ("fact_order_lifecycle", lambda: wh.fact_order_lifecycle),
+             ("fact_delivery_attempts", lambda: wh.fact_delivery_attempts),
+             ("fact_driver_daily_kpi", lambda: wh.fact_driver_daily),
+             ("dim_weather_for_bi", lambda: wh.dim_weather_for_bi)]
+    counts = [(name, build().count()) for name, build in order]
+    return wh.spark.createDataFrame(counts, "table_name string, row_count bigint")
+
+
+def data_checks(wh: Warehouse) -> dict[str, tuple[str, DataFrame]]:
+    """The post-build checks: name -> (severity, violating rows)."""
+    from parcelyard.plans import quality as q
+    tables = {name: wh.raw(name) for name in ("shop_orders", "customers", "order_items",
+                                              "delivery_attempts", "driver_snapshots", "zip_zones",
+                                              "weather_daily", "zones")}
+    recon = q.reconcile_layers(wh.fact_delivery_attempts, wh.enriched_attempts,
+                               wh.fact_driver_daily, wh.driver_daily)
+    return {
+        "check_zip_map": ("error", q.check_zip_map(wh.raw("zip_zones"), wh.zones)),
+        "check_lifecycle_flags": ("error", q.check_lifecycle_flags(wh.lifecycle)),
+        "check_duration_quality": ("error", q.check_duration_quality(wh.lifecycle)),
+        "check_terminal_resolved": ("error", q.check_terminal_resolved(wh.fact_order_lifecycle)),
+        "check_attempts_against_orders": ("error", q.check_attempts_against_orders(
+            wh.enriched_attempts, wh.lifecycle)),
+        "check_driver_eligibility": ("error", q.check_driver_eligibility(
+            wh.enriched_attempts, wh.driver_versions)),
+        "check_scd2_versions": ("error", q.check_scd2_versions(wh.driver_versions)),
+        "check_calendar_coverage": ("error", q.check_calendar_coverage(
+            wh.driver_versions, wh.driver_daily, wh.cal)),
+        "orphan_foreign_keys": ("warn", q.orphan_foreign_keys(tables)),
+        "reconcile_layers": ("error", recon.where(~F.col("matches"))),
+    }
+
+
+class DataTestFailure(RuntimeError):
+    """An error-level data check found violations."""
+
+
+def run_data_tests(wh: Warehouse, out_dir: str, fail_on_error: bool = True) -> DataFrame:
+    """Run every check, write its violating rows under ``out_dir``, return the summary.
+
+    With ``fail_on_error`` the run raises ``DataTestFailure`` after writing
+    everything when an error-level check has violations.
+    """
+    rows = []
+    for name, (severity, violations) in data_checks(wh).items():
+        path = f"{out_dir.rstrip('/')}/{name}"
+        violations.withColumn("severity_of_check", F.lit(severity)).write.mode("overwrite").parquet(path)
+        n = wh.spark.read.parquet(path).count()
+        rows.append((name, severity, n, n == 0))
+    summary = wh.spark.createDataFrame(
+        rows, "check_name string, severity string, violations bigint, passed boolean")
+    summary.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/_summary")
+    failed = [r[0] for r in rows if r[1] == "error" and r[2] > 0]
+    if fail_on_error and failed:
+        raise DataTestFailure(f"error-level checks failed: {', '.join(failed)}")
+    return wh.spark.read.parquet(f"{out_dir.rstrip('/')}/_summary")

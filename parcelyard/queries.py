@@ -307,3 +307,140 @@ def flatten_weather_responses(spark: SparkSession, source_dir: str) -> DataFrame
         read_table(spark, source_dir, "weather_responses"))
     rejected.write.mode("overwrite").parquet(new_run_folder(spark, "weather_rejects"))
     return rows
+
+
+# -- data checks ------------------------------------------------------------------------
+
+def _landed(spark: SparkSession, source_dir: str, names) -> dict[str, DataFrame]:
+    return {n: read_table(spark, source_dir, n) for n in names}
+
+
+def check_zip_map(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Zip-to-zone map conflicts (error) and unknown zones (warning)."""
+    from parcelyard.plans import quality
+    return quality.check_zip_map(read_table(spark, source_dir, "zip_zones"),
+                                 read_table(spark, source_dir, "zones"))
+
+
+def check_lifecycle_flags(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders whose outcome flags contradict each other."""
+    from parcelyard.plans import quality
+    return quality.check_lifecycle_flags(_lazy(spark, source_dir).lifecycle)
+
+
+def check_duration_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders whose last-mile label disagrees with the duration or the timestamps."""
+    from parcelyard.plans import quality
+    return quality.check_duration_quality(_lazy(spark, source_dir).lifecycle)
+
+
+def check_chronology(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Counts of orders whose milestones run backwards, against zero."""
+    from parcelyard.plans import quality
+    return quality.check_chronology(_lazy(spark, source_dir).lifecycle)
+
+
+def known_anomaly_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Counts of known data limitations in the order fact (no pinned expectation)."""
+    from parcelyard.plans import quality
+    return quality.known_anomaly_counts(_lazy(spark, source_dir).fact_order_lifecycle)
+
+
+def check_no_masking(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders of the merged fact that still carry demonstration masking."""
+    from parcelyard.plans import quality
+    merged = merge_order_lifecycle(spark, source_dir)
+    return quality.check_no_masking(merged)
+
+
+def check_terminal_resolved(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Successful delivered orders lacking a milestone date key."""
+    from parcelyard.plans import quality
+    return quality.check_terminal_resolved(_lazy(spark, source_dir).fact_order_lifecycle)
+
+
+def check_attempts_against_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Attempts that disagree with their order."""
+    from parcelyard.plans import quality
+    wh = _lazy(spark, source_dir)
+    return quality.check_attempts_against_orders(wh.enriched_attempts, wh.lifecycle)
+
+
+def check_driver_eligibility(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Attempts whose matched driver version was inactive or not yet hired."""
+    from parcelyard.plans import quality
+    wh = _lazy(spark, source_dir)
+    return quality.check_driver_eligibility(wh.enriched_attempts, wh.driver_versions)
+
+
+def check_scd2_versions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Driver histories that break type-2 rules."""
+    from parcelyard.plans import quality
+    return quality.check_scd2_versions(_lazy(spark, source_dir).driver_versions)
+
+
+def check_calendar_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Driver versions whose daily rows do not cover their clipped range."""
+    from parcelyard.plans import quality
+    wh = _lazy(spark, source_dir)
+    return quality.check_calendar_coverage(wh.driver_versions, wh.driver_daily, wh.cal)
+
+
+def reconcile_layers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Counts and sums that must agree between layers of the attempt and driver marts."""
+    from parcelyard.plans import quality
+    wh = _lazy(spark, source_dir)
+    return quality.reconcile_layers(wh.fact_delivery_attempts, wh.enriched_attempts,
+                                    wh.fact_driver_daily, wh.driver_daily)
+
+
+def orphan_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Foreign key values with no parent row, per declared relationship."""
+    from parcelyard.plans import quality
+    names = {n for rel in quality.RELATIONSHIPS for n in (rel[0], rel[2])}
+    return quality.orphan_foreign_keys(_landed(spark, source_dir, names))
+
+
+def audit_attempts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The attempt table against seventeen hard rules and two soft counts."""
+    from parcelyard.operators.history import latest_snapshot
+    from parcelyard.plans import quality
+    wh = _lazy(spark, source_dir)
+    return quality.audit_attempts(wh.raw("delivery_attempts"), wh.lifecycle,
+                                  latest_snapshot(wh.snapshots), wh.heavy_rain)
+
+
+def declarative_checks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The warehouse's declared column tests with severities and violation counts."""
+    from parcelyard.plans import quality
+    wh = _written(spark, source_dir, "declarative_checks")
+    tables = {"dim_date": wh.dim_date, "dim_zone": wh.dim_zone, "dim_weather": wh.dim_weather,
+              "dim_driver": wh.dim_driver, "dim_failed_reason": wh.dim_failed_reason,
+              "fact_order_lifecycle": wh.fact_order_lifecycle,
+              "fact_delivery_attempts": wh.fact_delivery_attempts,
+              "fact_driver_daily_kpi": wh.fact_driver_daily}
+    return quality.declarative_checks(tables)
+
+
+def run_data_tests(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build the warehouse, run every data check and write each check's violations.
+
+    Returns the per-check summary.  The library job
+    (``plans.warehouse.run_data_tests``) raises after writing when an
+    error-level check fails; this report-only entry keeps the summary as
+    its result so a failing run can still be inspected.
+    """
+    from parcelyard.plans.warehouse import run_data_tests as run
+    wh = _written(spark, source_dir, "warehouse")
+    return run(wh, new_run_folder(spark, "data_tests"), fail_on_error=False)
+
+
+def build_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The full warehouse build followed by the data tests; one row per table written."""
+    from parcelyard.plans.warehouse import build_warehouse as build
+    from parcelyard.plans.warehouse import run_data_tests as run
+    wh = _written(spark, source_dir, "warehouse")
+    counts = build(wh)
+    counts.write.mode("overwrite").parquet(f"{wh.out_dir}/_table_counts")
+    run(wh, f"{wh.out_dir}/_data_tests", fail_on_error=False)
+    return spark.read.parquet(f"{wh.out_dir}/_table_counts")
