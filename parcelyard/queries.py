@@ -444,3 +444,184 @@ def build_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     counts.write.mode("overwrite").parquet(f"{wh.out_dir}/_table_counts")
     run(wh, f"{wh.out_dir}/_data_tests", fail_on_error=False)
     return spark.read.parquet(f"{wh.out_dir}/_table_counts")
+
+
+# -- ingestion ---------------------------------------------------------------------------
+
+def ingest_marketplace_sources(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Check the four marketplace sources, stage the accepted ones, one verdict per table."""
+    from parcelyard.plans.ingestion import ingest_marketplace_sources as ingest
+    return ingest(spark, source_dir, new_run_folder(spark, "ingest"))
+
+
+def validate_contracts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every input-contract failure of every landed table."""
+    from parcelyard.plans.ingestion import validate_contracts as validate
+    return validate(spark, source_dir)
+
+
+def pending_weather_batches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Zones without landed weather in request batches of ten."""
+    from parcelyard.plans.weather_landing import pending_batches
+    return pending_batches(read_table(spark, source_dir, "zones"), read_table(spark, source_dir, "weather_daily"))
+
+
+def land_weather_responses(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Land the stored weather responses for zones not landed yet; returns the appended rows."""
+    from parcelyard.plans.weather_landing import land_weather
+    run = new_run_folder(spark, "weather_landing")
+    return land_weather(spark, read_table(spark, source_dir, "weather_responses"),
+                        read_table(spark, source_dir, "weather_daily"), read_table(spark, source_dir, "zones"),
+                        f"{run}/weather_daily", f"{run}/side")
+
+
+def export_staged_csv(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write staged customers as a header CSV folder (overwrite) and read it back typed."""
+    from parcelyard.sources.files import read_csv, write_csv
+    from parcelyard.sources.tables import SOURCE_SCHEMAS
+    path = f"{new_run_folder(spark, 'export')}/customers_csv"
+    write_csv(staging.stage_customers(read_table(spark, source_dir, "customers")), path)
+    return read_csv(spark, path, SOURCE_SCHEMAS["customers"])
+
+
+def load_run_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ingest the marketplace sources, then report the latest load per source and table."""
+    from parcelyard.plans.ingestion import ingest_marketplace_sources as ingest
+    from parcelyard.sources.sinks import latest_loads
+    run = new_run_folder(spark, "ingest")
+    ingest(spark, source_dir, run)
+    return latest_loads(spark.read.parquet(f"{run}/run_log"))
+
+
+# -- zoning --------------------------------------------------------------------------
+
+def points_within_bounds(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Geolocation points inside the country's bounding box."""
+    from parcelyard.operators.geo import within_bounds
+    return within_bounds(read_table(spark, source_dir, "geolocation"))
+
+
+def assign_hex_zones(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every in-bounds point with its hexagonal cell id and cell centre."""
+    from parcelyard.operators.geo import assign_zones, within_bounds
+    return assign_zones(within_bounds(read_table(spark, source_dir, "geolocation")))
+
+
+def zone_table_from_points(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per cell: point count, modal state and the cell centre."""
+    from parcelyard.operators.geo import assign_zones, within_bounds, zone_table
+    return zone_table(assign_zones(within_bounds(read_table(spark, source_dir, "geolocation"))))
+
+
+def zip_zone_map_from_points(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Modal cell per zip prefix from its points."""
+    from parcelyard.operators.geo import assign_zones, within_bounds, zip_zone_map
+    return zip_zone_map(assign_zones(within_bounds(read_table(spark, source_dir, "geolocation"))))
+
+
+def rezone_from_geolocation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The zoning job: write the zone table and zip map seeds, then check the map."""
+    from parcelyard.plans.zoning import rezone
+    return rezone(spark, read_table(spark, source_dir, "geolocation"), new_run_folder(spark, "zoning"))
+
+
+def zone_density_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Number and share of zones per point-count bin."""
+    from parcelyard.operators.geo import density_histogram
+    return density_histogram(read_table(spark, source_dir, "zones"))
+
+
+def densest_zones(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five zones with the most distinct observed coordinates."""
+    from parcelyard.operators.geo import densest_zones as densest
+    from parcelyard.operators.geo import points_with_zip_zone
+    wh = _lazy(spark, source_dir)
+    return densest(points_with_zip_zone(wh.raw("geolocation"), wh.zip_lookup))
+
+
+def zone_radius_km(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per zone, the largest and mean distance from its points to its centroid."""
+    from parcelyard.operators.geo import points_with_zip_zone, within_bounds
+    from parcelyard.operators.geo import zone_radius_km as radius
+    wh = _lazy(spark, source_dir)
+    return radius(points_with_zip_zone(within_bounds(wh.raw("geolocation")), wh.zip_lookup), wh.zones)
+
+
+def kmeans_zone_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """K-means (k = 20, seed 42) on distinct in-bounds coordinates: one row per cluster."""
+    from parcelyard.plans.zoning import kmeans_clusters
+    return kmeans_clusters(read_table(spark, source_dir, "geolocation"))[1]
+
+
+def sweep_cluster_k(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Inertia and silhouette for k = 5..50 step 5, flagging the best k."""
+    from parcelyard.operators.clustering import distinct_coordinates, sweep_k
+    from parcelyard.operators.geo import within_bounds
+    feats = distinct_coordinates(within_bounds(read_table(spark, source_dir, "geolocation")))
+    return sweep_k(feats.checkpoint(eager=True))
+
+
+def cluster_radii(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Max and mean distance to the centre per k-means cluster, with summary columns."""
+    from parcelyard.operators.clustering import cluster_radii as radii
+    from parcelyard.plans.zoning import kmeans_clusters
+    assigned, centres = kmeans_clusters(read_table(spark, source_dir, "geolocation"))
+    return radii(assigned, centres)
+
+
+def farthest_points(spark: SparkSession, source_dir: str) -> DataFrame:
+    """In the widest k-means cluster, the two points farthest from its centre."""
+    from parcelyard.operators.clustering import farthest_points as farthest
+    from parcelyard.plans.zoning import kmeans_clusters
+    assigned, centres = kmeans_clusters(read_table(spark, source_dir, "geolocation"))
+    return farthest(assigned, centres)
+
+
+# -- dispatch and profiles ----------------------------------------------------------------
+
+def match_drivers_with_fallback(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Assign each dispatch task an eligible driver: same zone, then state, then anyone."""
+    from parcelyard.plans.zoning import dispatch_matches
+    return dispatch_matches(_lazy(spark, source_dir))
+
+
+def assignment_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How dispatch tasks split over the fallback tiers."""
+    from parcelyard.operators.dispatch import assignment_mix as mix
+    from parcelyard.plans.zoning import dispatch_matches
+    return mix(dispatch_matches(_lazy(spark, source_dir)))
+
+
+def workforce_vs_demand(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For the ten busiest zones: orders, demand share and drivers based there."""
+    from parcelyard.plans.profiles import workforce_vs_demand as profile
+    wh = _lazy(spark, source_dir)
+    return profile(wh.lifecycle, wh.snapshots)
+
+
+def vehicle_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Drivers per vehicle type in the current roster."""
+    from parcelyard.plans.profiles import vehicle_mix as mix
+    return mix(read_table(spark, source_dir, "driver_snapshots"))
+
+
+def hires_per_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Drivers hired per month."""
+    from parcelyard.plans.profiles import hires_per_month as hires
+    return hires(read_table(spark, source_dir, "driver_snapshots"))
+
+
+def weather_pivot_by_zone(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Date-by-zone matrix of mean daily temperature for every zone of the zone table."""
+    from parcelyard.plans.profiles import pivot_by_zone
+    wh = _lazy(spark, source_dir)
+    zone_ids = sorted(r.zone_id for r in wh.zones.select("zone_id").distinct().collect())
+    return pivot_by_zone(wh.weather, zone_ids)
+
+
+def describe_table_columns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per landed table: column count and 'name (type)' list in ordinal order."""
+    from parcelyard.plans.profiles import column_metadata, describe_columns
+    from parcelyard.sources.tables import SOURCE_SCHEMAS
+    tables = {n: read_table(spark, source_dir, n) for n in SOURCE_SCHEMAS}
+    return describe_columns(column_metadata(spark, tables))
