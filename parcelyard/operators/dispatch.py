@@ -22,7 +22,6 @@ from parcelyard.operators.joins import bounded_broadcast
 
 TIERS = ("zone", "state", "any")
 MAX_POOL_ROWS = 5_000_000
-MAX_TIMELINE_ROWS = 10_000_000
 
 
 def _timeline(task_keys: DataFrame, pool: DataFrame, key: str) -> DataFrame:
@@ -37,7 +36,8 @@ def _timeline(task_keys: DataFrame, pool: DataFrame, key: str) -> DataFrame:
 
 def _eligible_count(tasks: DataFrame, pool: DataFrame, key: str, name: str) -> DataFrame:
     """Add column ``name``: pool drivers of the task's ``key`` hired by the task time."""
-    tl = bounded_broadcast(_timeline(tasks.where(F.col(key).isNotNull()), pool, key), MAX_TIMELINE_ROWS)
+    # The timeline is keys x days; AQE broadcasts it at runtime when small.
+    tl = _timeline(tasks.where(F.col(key).isNotNull()), pool, key)
     today = F.coalesce(F.size(F.filter("_today", lambda h: h <= F.col("task_time"))), F.lit(0))
     return (tasks.join(tl, [key, "day"], "left")
             .withColumn(name, F.coalesce(F.col("_before"), F.lit(0)) + F.greatest(today, F.lit(0)))

@@ -68,6 +68,22 @@ def zone_weather_percentiles(weather: DataFrame) -> DataFrame:
                     F.col("_r")[0].alias("rain_p90"), F.col("_r")[1].alias("rain_p95")))
 
 
+def with_zone_percentiles(weather: DataFrame) -> DataFrame:
+    """Staged weather with its zone's observation count and percentiles on every row.
+
+    A window over the zone instead of an aggregate joined back: staged
+    weather has one row per zone and day, so a zone's window holds at most
+    one row per calendar day, even for the busiest zone.
+    """
+    w = Window.partitionBy("zone_id")
+    temp = F.percentile("temp_avg_c", [0.9, 0.95]).over(w)
+    rain = F.percentile("precipitation_mm", [0.9, 0.95]).over(w)
+    return (weather.withColumns({"n_observations": F.count(F.lit(1)).over(w), "_t": temp, "_r": rain})
+            .withColumns({"temp_p90": F.col("_t")[0], "temp_p95": F.col("_t")[1],
+                          "rain_p90": F.col("_r")[0], "rain_p95": F.col("_r")[1]})
+            .drop("_t", "_r"))
+
+
 def severity_bucket() -> F.Column:
     """Severity of a zone-day against its zone's own percentiles."""
     def ge(a, b):
@@ -81,13 +97,12 @@ def severity_bucket() -> F.Column:
 def build_dim_weather(weather: DataFrame, dim_zone: DataFrame) -> DataFrame:
     """One row per staged zone-day with readings, observation count and severity.
 
-    Percentiles are one row per zone (bounded), so they join back by
-    broadcast; the zone key comes from the zone dimension (NULL for a zone
-    it lacks).
+    Percentiles come from a window over the zone; the zone key comes from
+    the zone dimension (NULL for a zone it lacks), broadcast behind a size
+    check since zones are bounded by geography.
     """
-    pct = bounded_broadcast(zone_weather_percentiles(weather), MAX_ZONE_ROWS)
     zkeys = bounded_broadcast(dim_zone.select("zone_id", "zone_key"), MAX_ZONE_ROWS)
-    return (weather.join(pct, "zone_id", "left").join(zkeys, "zone_id", "left")
+    return (with_zone_percentiles(weather).join(zkeys, "zone_id", "left")
             .select(surrogate_key("zone_id", "weather_date").alias("weather_key"),
                     "zone_key", date_key("weather_date").alias("date_key"),
                     "zone_id", "weather_date", "temp_avg_c", "temp_max_c", "temp_min_c",

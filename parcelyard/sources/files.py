@@ -11,15 +11,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true",
-               "encoding": "UTF-8", "nullValue": None, "emptyValue": ""}
+# NULL is written as an empty unquoted field and the empty string as ``""``.
+# On read, the NULL marker is a value that cannot occur in text, so only the
+# unquoted empty field becomes NULL while ``""`` stays an empty string.
+_NULL_MARKER = "\u0000"
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Overwrite ``path`` with a header CSV folder; NULL is an empty unquoted field,
-    the empty string is ``""``."""
+    """Overwrite ``path`` with a header CSV folder.
+
+    Quotes are doubled inside quoted values and surrounding white space is
+    kept, so every value (commas, quotes, line breaks) reads back as written.
+    """
     (df.write.mode("overwrite").option("header", "true").option("quote", '"').option("escape", '"')
-     .option("quoteAll", "false").option("emptyValue", '""').csv(path))
+     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+     .option("encoding", "UTF-8").csv(path))
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
@@ -30,7 +36,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | str) -> Data
     """
     return (spark.read.schema(schema).option("header", "true").option("enforceSchema", "true")
             .option("quote", '"').option("escape", '"').option("multiLine", "true")
-            .option("encoding", "UTF-8").csv(path))
+            .option("nullValue", _NULL_MARKER).option("encoding", "UTF-8").csv(path))
 
 
 def audit_files(spark: SparkSession, path_glob: str, expected_ext: str = ".csv",
