@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelyard.functions.columns import (
@@ -104,13 +104,22 @@ def merge_order_fact(state: DataFrame, batch: DataFrame) -> DataFrame:
 
 
 def with_attempt_flags(attempts: DataFrame) -> DataFrame:
-    """First/final flags and the order's attempt count (an unordered window by order)."""
-    w = Window.partitionBy("order_id")
-    return attempts.withColumns({
-        "is_first_attempt_flag": F.col("attempt_number") == 1,
-        "is_final_attempt_flag": F.col("attempt_number") == F.max("attempt_number").over(w),
-        "total_attempts_for_order": F.count(F.lit(1)).over(w),
-    })
+    """First/final flags and the order's attempt count.
+
+    The per-order figures are an aggregate (combined map-side, one row per
+    order) joined back null-safely, rather than a window: a window holds all
+    of an order's attempts in one task, while AQE can split a hot order's
+    attempts across tasks in the join.  Attempts without an order count
+    together, as one group.
+    """
+    per_order = attempts.groupBy(F.col("order_id").alias("_oid")).agg(
+        F.max("attempt_number").alias("_max_no"),
+        F.count(F.lit(1)).alias("total_attempts_for_order"))
+    return (attempts.join(per_order, attempts["order_id"].eqNullSafe(per_order["_oid"]), "left")
+            .select(*attempts.columns,
+                    (F.col("attempt_number") == 1).alias("is_first_attempt_flag"),
+                    (F.col("attempt_number") == F.col("_max_no")).alias("is_final_attempt_flag"),
+                    "total_attempts_for_order"))
 
 
 def enrich_attempts(attempts: DataFrame, versions: DataFrame, dim_weather: DataFrame) -> DataFrame:

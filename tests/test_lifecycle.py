@@ -135,3 +135,23 @@ def test_zip_in_two_zones_fails_the_job(spark):
         zip_zone_lookup(m).collect()
     ok = spark.createDataFrame([("01000", "A"), ("1000.0", "A"), (None, "C")], "zip_code_prefix string, zone_id string")
     assert [tuple(r) for r in zip_zone_lookup(ok).collect()] == [("01000", "A")]
+
+
+def test_attempt_flags_match_a_brute_force_count(spark):
+    from collections import defaultdict
+
+    from parcelyard.plans.facts import with_attempt_flags
+    rows = [("a1", "o1", 1), ("a2", "o1", 2), ("a3", "o1", 3), ("a4", "o2", 1),
+            ("a5", "o3", 1), ("a6", "o3", 1),          # a repeated attempt number
+            ("a7", None, 1), ("a8", None, 2)]         # attempts whose order is missing
+    df = spark.createDataFrame(rows, "attempt_id string, order_id string, attempt_number int")
+    groups = defaultdict(list)
+    for _, o, n in rows:
+        groups[o].append(n)
+    got = {r.attempt_id: r for r in with_attempt_flags(df).collect()}
+    assert len(got) == len(rows)
+    for a, o, n in rows:
+        r = got[a]
+        assert r.is_first_attempt_flag == (n == 1)
+        assert r.is_final_attempt_flag == (n == max(groups[o]))
+        assert r.total_attempts_for_order == len(groups[o])
