@@ -36,3 +36,23 @@ def test_bounding_box_reaches_the_scan(spark, sf001):
 def test_dispatch_never_pairs_tasks_with_drivers(spark, sf001):
     plan = plan_text(queries.match_drivers_with_fallback(spark, sf001))
     assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
+
+
+REPORTS = ("order_kpis", "monthly_trend", "zone_kpis", "attempt_kpis", "driver_kpis",
+           "breach_by_state_quarter", "failure_by_weather_state", "worst_first_attempt", "worst_drivers",
+           "breach_hotspots", "zone_weather_drilldown", "driver_drilldown", "retry_risk_scores",
+           "event_impact", "day_type_stats", "heavy_rain_days", "zone_density_histogram")
+
+
+def test_reports_stay_in_the_jvm_without_cartesian_products(spark, sf001):
+    for name in REPORTS:
+        plan = plan_text(getattr(queries, name)(spark, sf001))
+        assert "EvalPython" not in plan and "FlatMapGroupsInPandas" not in plan, name
+        assert "CartesianProduct" not in plan, name
+
+
+def test_attempt_flags_use_an_aggregate_not_a_window_by_order(spark, sf001):
+    from parcelyard.plans.facts import with_attempt_flags
+    from parcelyard.sources.tables import read_table
+    plan = plan_text(with_attempt_flags(read_table(spark, sf001, "delivery_attempts")))
+    assert "Window" not in plan and "HashAggregate" in plan
