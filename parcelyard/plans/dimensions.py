@@ -17,6 +17,13 @@ from parcelyard.operators.joins import bounded_broadcast
 # is safe up to this many rows and falls back to a shuffle beyond.
 MAX_ZONE_ROWS = 2_000_000
 
+# Weather has one row per zone and day, so it grows with geography and the
+# calendar, never with orders or attempts (about 5.4 million rows for every
+# zone over two years).  Fact rows look up their day's severity through a
+# broadcast of (zone, day, severity) up to this many rows, which keeps the
+# facts' own partitioning; beyond it the lookup shuffles.
+MAX_ZONE_DAY_ROWS = 10_000_000
+
 SEVERITY_ORDER = ("High", "Medium", "Low")
 
 # Failure-reason catalogue: id, category and description (FR01-04 customer,

@@ -23,7 +23,7 @@ from parcelyard.operators.lifecycle import (
     with_outcome_flags,
 )
 from parcelyard.plans.calendar import DEFAULT_CALENDAR, CalendarSettings
-from parcelyard.plans.dimensions import FAILED_REASON_IDS, MAX_ZONE_ROWS
+from parcelyard.plans.dimensions import FAILED_REASON_IDS, MAX_ZONE_DAY_ROWS, MAX_ZONE_ROWS
 
 LIFECYCLE_COLUMNS = [
     "order_id", "customer_id", "zone_id", "order_status", "purchase_ts", "approved_ts",
@@ -53,14 +53,18 @@ def order_lifecycle(orders: DataFrame, customer_zips: DataFrame, zip_lookup: Dat
     ``orders`` and ``items`` are staged (one row per order / item line).
     Masking (``cutoff``) comes before every measure.  Item totals are
     aggregated before the join, and both sides are hash-partitioned by
-    order_id, so that join adds no exchange.
+    order_id, so that join adds no exchange.  The delivery day's severity
+    comes from a size-checked broadcast of the zone-day weather, so orders
+    are not reshuffled by zone and day.
     """
     o = attach_zone(orders, customer_zips, zip_lookup)
     o = mask_after(o, cutoff)
     o = with_outcome_flags(with_duration_quality(with_durations(o)))
     o = o.join(order_totals(items), "order_id", "left")
-    sev = dim_weather.select("zone_id", F.col("weather_date").alias("_delivery_date"),
-                             F.col("weather_severity_bucket").alias("delivery_severity"))
+    sev = bounded_broadcast(
+        dim_weather.select("zone_id", F.col("weather_date").alias("_delivery_date"),
+                           F.col("weather_severity_bucket").alias("delivery_severity")),
+        MAX_ZONE_DAY_ROWS)
     o = (o.withColumn("_delivery_date", F.to_date("delivered_ts"))
          .join(sev, ["zone_id", "_delivery_date"], "left"))
     return o.select(*LIFECYCLE_COLUMNS, "is_demo_masked_flag")
@@ -128,8 +132,9 @@ def enrich_attempts(attempts: DataFrame, versions: DataFrame, dim_weather: DataF
     v = versions.select("driver_id", F.col("version_number").alias("driver_version_number"),
                         "row_effective_date", "row_end_date", F.col("home_zone_id").alias("_home"))
     a = point_in_time_join(a, v, "driver_id", "attempt_date", "row_effective_date", "row_end_date")
-    sev = dim_weather.select("zone_id", F.col("weather_date").alias("attempt_date"),
-                             "weather_severity_bucket")
+    sev = bounded_broadcast(
+        dim_weather.select("zone_id", F.col("weather_date").alias("attempt_date"), "weather_severity_bucket"),
+        MAX_ZONE_DAY_ROWS)
     a = a.join(sev, ["zone_id", "attempt_date"], "left")
     home = F.when(F.col("driver_version_number").isNotNull(), F.col("zone_id") == F.col("_home"))
     return a.select(

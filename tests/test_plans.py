@@ -56,3 +56,14 @@ def test_attempt_flags_use_an_aggregate_not_a_window_by_order(spark, sf001):
     from parcelyard.sources.tables import read_table
     plan = plan_text(with_attempt_flags(read_table(spark, sf001, "delivery_attempts")))
     assert "Window" not in plan and "HashAggregate" in plan
+
+
+def test_facts_look_up_weather_without_reshuffling_by_zone_and_day(spark, sf001):
+    import re
+
+    from parcelyard.plans.warehouse import Warehouse
+    wh = Warehouse(spark, sf001)
+    orders = plan_text(wh.lifecycle)
+    attempts = plan_text(wh.enriched_attempts)
+    assert not re.search(r"hashpartitioning\(zone_id#\d+, _delivery_date", orders)
+    assert not re.search(r"hashpartitioning\(zone_id#\d+, attempt_date", attempts)
