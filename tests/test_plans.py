@@ -62,8 +62,14 @@ def test_facts_look_up_weather_without_reshuffling_by_zone_and_day(spark, sf001)
     import re
 
     from parcelyard.plans.warehouse import Warehouse
-    wh = Warehouse(spark, sf001)
-    orders = plan_text(wh.lifecycle)
-    attempts = plan_text(wh.enriched_attempts)
+    # With automatic broadcasts off, only the explicit size-checked broadcast can avoid the shuffle.
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        wh = Warehouse(spark, sf001)
+        orders = plan_text(wh.lifecycle)
+        attempts = plan_text(wh.enriched_attempts)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert not re.search(r"hashpartitioning\(zone_id#\d+, _delivery_date", orders)
     assert not re.search(r"hashpartitioning\(zone_id#\d+, attempt_date", attempts)
