@@ -52,15 +52,16 @@ def order_lifecycle(orders: DataFrame, customer_zips: DataFrame, zip_lookup: Dat
 
     ``orders`` and ``items`` are staged (one row per order / item line).
     Masking (``cutoff``) comes before every measure.  Item totals are
-    aggregated before the join, and both sides are hash-partitioned by
-    order_id, so that join adds no exchange.  The delivery day's severity
-    comes from a size-checked broadcast of the zone-day weather, so orders
-    are not reshuffled by zone and day.
+    aggregated and joined first, while the staged orders are still
+    hash-partitioned by order_id, so that join adds no exchange; only then
+    are orders shuffled by customer for the zone.  The delivery day's
+    severity comes from a size-checked broadcast of the zone-day weather, so
+    orders are not reshuffled by zone and day.
     """
-    o = attach_zone(orders, customer_zips, zip_lookup)
+    o = orders.join(order_totals(items), "order_id", "left")
+    o = attach_zone(o, customer_zips, zip_lookup)
     o = mask_after(o, cutoff)
     o = with_outcome_flags(with_duration_quality(with_durations(o)))
-    o = o.join(order_totals(items), "order_id", "left")
     sev = bounded_broadcast(
         dim_weather.select("zone_id", F.col("weather_date").alias("_delivery_date"),
                            F.col("weather_severity_bucket").alias("delivery_severity")),

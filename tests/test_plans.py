@@ -73,3 +73,17 @@ def test_facts_look_up_weather_without_reshuffling_by_zone_and_day(spark, sf001)
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert not re.search(r"hashpartitioning\(zone_id#\d+, _delivery_date", orders)
     assert not re.search(r"hashpartitioning\(zone_id#\d+, attempt_date", attempts)
+
+
+def test_item_totals_join_orders_without_another_shuffle_by_order(spark, sf001):
+    import re
+
+    from parcelyard.plans.warehouse import Warehouse
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = plan_text(Warehouse(spark, sf001).lifecycle)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    # One shuffle by order for the order dedupe and one for the item totals; none after the zone join.
+    assert len(re.findall(r"hashpartitioning\(order_id#\d+, \d+\)", plan)) == 2
