@@ -215,8 +215,10 @@ def retry_risk_scores(lifecycle: DataFrame, heavy_rain: DataFrame, calendar_risk
          .select("order_id", "zone_id", F.to_date("delivered_ts").alias("delivery_date"),
                  F.greatest(F.lit(0), F.floor("estimated_delivery_delay_days")).cast("int")
                  .alias("days_late")))
-    rain = heavy_rain.select("zone_id", F.col("weather_date").alias("delivery_date"),
-                             F.lit(True).alias("heavy_rain"))
+    # Heavy-rain zone-days are a subset of the zone-day weather, so they are
+    # broadcast behind the same bound and the orders are not reshuffled.
+    rain = bounded_broadcast(heavy_rain.select("zone_id", F.col("weather_date").alias("delivery_date"),
+                                               F.lit(True).alias("heavy_rain")), MAX_ZONE_DAY_ROWS)
     cal = F.broadcast(calendar_risk.select(F.col("calendar_date").alias("delivery_date"),
                                            "calendar_bonus"))
     o = (o.join(rain, ["zone_id", "delivery_date"], "left").join(cal, "delivery_date", "left")

@@ -16,7 +16,7 @@ from parcelyard.functions.columns import normalize_zip
 from parcelyard.operators.joins import bounded_broadcast
 from parcelyard.operators.lifecycle import last_mile_quality, seconds_between
 from parcelyard.plans.calendar import DEFAULT_CALENDAR, CalendarSettings
-from parcelyard.plans.dimensions import FAILED_REASON_IDS, MAX_ZONE_ROWS, SEVERE_WEATHER_REASON
+from parcelyard.plans.dimensions import FAILED_REASON_IDS, MAX_ZONE_DAY_ROWS, MAX_ZONE_ROWS, SEVERE_WEATHER_REASON
 
 
 def check_zip_map(zip_zones: DataFrame, zones: DataFrame) -> DataFrame:
@@ -234,7 +234,8 @@ def audit_attempts(raw_attempts: DataFrame, lifecycle: DataFrame, latest_roster:
                               "carrier_ts", "delivered_ts")
     roster = latest_roster.select("driver_id", F.lit(True).alias("_drv"), "hire_date",
                                   F.col("status").alias("_dstatus"))
-    rain = heavy_rain.select("zone_id", F.col("weather_date").alias("attempt_date"), F.lit(True).alias("_rain"))
+    rain = bounded_broadcast(heavy_rain.select("zone_id", F.col("weather_date").alias("attempt_date"),
+                                               F.lit(True).alias("_rain")), MAX_ZONE_DAY_ROWS)
     j = (a.join(dup, "attempt_id", "left").join(orders, "order_id", "left")
          .join(bounded_broadcast(roster, 5_000_000), "driver_id", "left")
          .join(rain, ["zone_id", "attempt_date"], "left"))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from parcelyard.functions.columns import month_label, safe_ratio
 from parcelyard.operators.joins import bounded_broadcast
 from parcelyard.plans.calendar import DEFAULT_CALENDAR, CalendarSettings
-from parcelyard.plans.dimensions import MAX_ZONE_ROWS
+from parcelyard.plans.dimensions import MAX_ZONE_DAY_ROWS, MAX_ZONE_ROWS
 
 
 def _key_between(key: str, start: dt.date, end_exclusive: dt.date) -> Column:
@@ -141,7 +141,7 @@ def breach_by_state_quarter(fact: DataFrame, dim_zone: DataFrame,
 def _attempt_star(fact: DataFrame, dim_zone: DataFrame, dim_weather: DataFrame) -> DataFrame:
     """Attempts whose zone and weather keys both resolve, with state, label and severity."""
     z = bounded_broadcast(dim_zone.select("zone_key", "dominant_state", "zone_label"), MAX_ZONE_ROWS)
-    w = dim_weather.select("weather_key", "weather_severity_bucket")
+    w = bounded_broadcast(dim_weather.select("weather_key", "weather_severity_bucket"), MAX_ZONE_DAY_ROWS)
     return fact.join(z, "zone_key").join(w, "weather_key")
 
 
@@ -197,7 +197,8 @@ def zone_weather_drilldown(fact: DataFrame, dim_zone: DataFrame, dim_weather: Da
     """One zone's delivered orders, breaches and breach rate per delivery-day severity."""
     z = F.broadcast(dim_zone.where(F.col("zone_label") == zone_label)
                     .select(F.col("zone_key").alias("customer_zone_key")))
-    w = dim_weather.select(F.col("weather_key").alias("delivery_weather_key"), "weather_severity_bucket")
+    w = bounded_broadcast(dim_weather.select(F.col("weather_key").alias("delivery_weather_key"),
+                                             "weather_severity_bucket"), MAX_ZONE_DAY_ROWS)
     g = (fact.where(_delivered()).join(z, "customer_zone_key").join(w, "delivery_weather_key")
          .groupBy("weather_severity_bucket")
          .agg(F.count(F.lit(1)).alias("total_orders"),
