@@ -67,3 +67,24 @@ def test_warehouse_writes_every_table_and_declared_tests_see_a_planted_fault(spa
     grew = [n for n, v in clean if broken[n].violations > v]
     assert grew and all(broken[n].table_name == "dim_zone" for n in grew)
     assert all(broken[n].status in ("fail", "warn") for n in grew)
+
+
+def test_data_tests_write_each_check_and_summarise_it(spark, data_root, scratch):
+    import pytest
+
+    from parcelyard.plans.warehouse import DataTestFailure, data_checks, run_data_tests
+    wh = Warehouse(spark, os.path.join(data_root, "sf0.001"), out_dir=f"{scratch}/wh")
+    out = f"{scratch}/checks"
+    summary = {r.check_name: r for r in run_data_tests(wh, out, fail_on_error=False).collect()}
+    assert set(summary) == set(data_checks(wh))
+    for name, r in summary.items():
+        written = spark.read.parquet(f"{out}/{name}")
+        assert written.count() == r.violations and r.passed == (r.violations == 0)
+        assert r.severity in ("error", "warn")
+    failing = [n for n, r in summary.items() if r.severity == "error" and r.violations > 0]
+    if failing:
+        with pytest.raises(DataTestFailure):
+            run_data_tests(wh, f"{scratch}/checks_strict")
+        assert os.path.isdir(f"{scratch}/checks_strict/_summary")
+    else:
+        assert run_data_tests(wh, f"{scratch}/checks_strict").count() == len(summary)
