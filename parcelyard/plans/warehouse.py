@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from parcelyard.operators import history, staging
@@ -262,8 +262,11 @@ def run_data_tests(wh: Warehouse, out_dir: str, fail_on_error: bool = True) -> D
     rows = []
     for name, (severity, violations) in data_checks(wh).items():
         path = f"{out_dir.rstrip('/')}/{name}"
-        violations.withColumn("severity_of_check", F.lit(severity)).write.mode("overwrite").parquet(path)
-        n = wh.spark.read.parquet(path).count()
+        # The row count is observed while the rows are written, in the same pass.
+        obs = Observation(f"check_{name}")
+        (violations.withColumn("severity_of_check", F.lit(severity))
+         .observe(obs, F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(path))
+        n = int(obs.get["n"])
         rows.append((name, severity, n, n == 0))
     summary = wh.spark.createDataFrame(
         rows, "check_name string, severity string, violations bigint, passed boolean")
