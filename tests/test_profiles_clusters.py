@@ -93,3 +93,13 @@ def test_sweep_prefers_the_true_number_of_groups(spark):
     assert [r.k for r in rows] == [2, 3, 4, 6]
     assert [r.k for r in rows if r.is_best] == [3]
     assert all(r.inertia >= 0 for r in rows)
+
+
+def test_weather_pivot_job_has_a_column_per_zone(spark, sf001):
+    from parcelyard import queries
+    from parcelyard.sources.tables import read_table
+    zones = sorted(r.zone_id for r in read_table(spark, sf001, "zones").select("zone_id").distinct().collect())
+    got = queries.weather_pivot_by_zone(spark, sf001)
+    assert got.columns == ["weather_date", *zones]
+    dates = [r.weather_date for r in got.select("weather_date").collect()]
+    assert dates == sorted(dates) and len(dates) == len(set(dates))
