@@ -1,16 +1,57 @@
-"""Corpus jobs by name: each reads tables under a folder and returns a DataFrame."""
+"""Corpus jobs by name: each reads tables under a folder and returns a DataFrame.
+
+Tokenizer files lie in the folder that the environment variable
+``TOKENIZER_DIR`` names.
+"""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from parcelyard.llm import exact_dedup
+from parcelyard.llm import exact_dedup, hilbert, mixing, quality_rules, token_counts, token_orc
+from parcelyard.session import new_run_folder
 
 
 def documents(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir}/documents.parquet")
 
 
+def tokenizer(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def rule_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Counts and quality-rule verdict of every document."""
+    return quality_rules.apply_rules(documents(spark, source_dir))
+
+
+def curve_shards(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Eight shards of equal row counts along a curve over language, source and length."""
+    shards = hilbert.assign_shards(documents(spark, source_dir), shards=8)
+    return shards.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+                         F.lit(None).cast("int").alias("grown_shard"), "curve")
+
+
+def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many words of each document the weighted mix of sources takes."""
+    return mixing.Mixture(documents(spark, source_dir)).taken()
+
+
+def piece_token_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Tokens per document for the SentencePiece model, and which exceed 4,096."""
+    return token_counts.count_tokens(documents(spark, source_dir), tokenizer("piece_bpe_32k.model"), limit=4096)
+
+
+def token_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write all token ids as ORC and report each document's place from the files."""
+    path = new_run_folder(spark, "token_files")
+    token_orc.write_token_ids(documents(spark, source_dir), path, tokenizer("byte_bpe_50k.json"), end_id=2)
+    return token_orc.read_positions(spark, path)
+
+
 def exact_copies(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document with its group of equal texts and the one that stays."""
     return exact_dedup.find_copies(documents(spark, source_dir))
