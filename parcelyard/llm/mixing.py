@@ -24,7 +24,7 @@ SHARE = 1.5
 MOST = 2.0
 BLOCK_WORDS = 128
 SHARD_SLOTS = 4096
-BUCKET = 20_000
+BUCKET = 4_000
 SEED = 17
 
 
@@ -114,7 +114,8 @@ class Mixture:
             "source_no", "slot", F.floor(F.col("slot") / F.col("blocks")).alias("pass"),
             (F.col("slot") % F.col("blocks")).alias("place"),
             F.pmod(F.xxhash64(F.lit(self.seed + 1), "source_no", "slot"), F.lit(shards)).alias("shard"))
-        return draws.join(places, ["source_no", "place"]).select("shard", "source_no", "slot", "pass", "block")
+        # Both sides grow with the corpus, though their plans start from the small source table.
+        return draws.join(places.hint("merge"), ["source_no", "place"]).select("shard", "source_no", "slot", "pass", "block")
 
     def pieces(self) -> DataFrame:
         """What each slot holds: its ``block``'s parts of documents.
@@ -128,7 +129,7 @@ class Mixture:
                  .withColumn("low", F.greatest("start", F.col("block") * length))
                  .select("doc_id", "source_no", "start", "block", (F.col("low") - F.col("start")).alias("first"),
                          (F.least(end, (F.col("block") + 1) * length) - F.col("low")).alias("words")))
-        return parts.join(self.slots(), ["source_no", "block"])
+        return parts.join(self.slots().hint("merge"), ["source_no", "block"])
 
     def taken(self) -> DataFrame:
         """Per input row the words that the mix takes, repeats counted."""
