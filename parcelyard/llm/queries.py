@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelyard.llm import exact_dedup, hilbert, mixing, quality_rules, token_counts, token_orc
+from parcelyard.llm import exact_dedup, hilbert, line_crf, mixing, quality_rules, token_counts, token_orc
 from parcelyard.session import new_run_folder
 
 
@@ -45,6 +45,13 @@ def piece_token_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return token_counts.count_tokens(documents(spark, source_dir), tokenizer("piece_bpe_32k.model"), limit=4096)
 
 
+def line_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quality score of every document from a field over its lines."""
+    docs = documents(spark, source_dir)
+    chain = line_crf.train(docs, spark.read.parquet(f"{source_dir}/labels.parquet"))
+    return line_crf.score(docs, chain, threshold=0.7)
+
+
 def token_files(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write all token ids as ORC and report each document's place from the files."""
     path = new_run_folder(spark, "token_files")
