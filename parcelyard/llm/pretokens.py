@@ -80,9 +80,16 @@ def space_led_starts(texts: Texts) -> np.ndarray:
     return np.flatnonzero(start)
 
 
+def distinct_spans(texts: Texts, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Sorted hashes of the distinct pieces, one place of each (start and end),
+    and for each piece in the texts its number among them."""
+    ends = np.append(starts[1:], len(texts.code))
+    hashes, first, number = np.unique(hash_spans(texts.code, starts, ends), return_index=True, return_inverse=True)
+    return hashes, starts[first], ends[first], number
+
+
 def distinct(texts: Texts, starts: np.ndarray) -> tuple[list[str], np.ndarray]:
     """The distinct pieces, and for each piece in the texts its number among them."""
-    ends = np.append(starts[1:], len(texts.code))
-    _, first, number = np.unique(hash_spans(texts.code, starts, ends), return_index=True, return_inverse=True)
+    _, begin, end, number = distinct_spans(texts, starts)
     text = texts.text
-    return [text[a:b] for a, b in zip(starts[first].tolist(), ends[first].tolist())], number
+    return [text[a:b] for a, b in zip(begin.tolist(), end.tolist())], number
