@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelyard.llm import exact_dedup, hilbert, line_crf, mixing, quality_rules, token_counts, token_orc
+from parcelyard.llm import byte_bpe, exact_dedup, hilbert, line_crf, mixing, ngram_join, quality_rules, token_counts, token_orc
 from parcelyard.session import new_run_folder
 
 
@@ -40,6 +40,16 @@ def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     return mixing.Mixture(documents(spark, source_dir)).taken()
 
 
+def linked_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document with its component of texts that share 85% of their four-word shingles."""
+    return ngram_join.similar_texts(documents(spark, source_dir), words=4, percent=85)
+
+
+def byte_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Byte-level token ids of every document and their way back, as checksums."""
+    return byte_bpe.encode_and_decode(documents(spark, source_dir), tokenizer("byte_bpe_multi_50k.tiktoken"))
+
+
 def piece_token_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Tokens per document for the SentencePiece model, and which exceed 4,096."""
     return token_counts.count_tokens(documents(spark, source_dir), tokenizer("piece_bpe_32k.model"), limit=4096)
