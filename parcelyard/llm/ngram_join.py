@@ -31,7 +31,7 @@ from parcelyard.llm.textarrays import mix, shingle_sets, slices
 
 BLOCK_TEXTS = 1000
 BLOCK_SHINGLES = 2_000_000
-SPARE = 20  # one shingle in so many is looked up beyond the fewest that must be
+SPARE = 25  # one shingle in so many is looked up beyond the fewest that must be
 
 
 def least_overlap(size: int | np.ndarray, percent: int) -> int | np.ndarray:
@@ -133,16 +133,25 @@ def search(sets: list[np.ndarray], queries: np.ndarray, percent: int) -> list[tu
 def _link(percent: int):
     def link(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("asks", ascending=False).drop_duplicates("node")
-        sets = [np.frombuffer(x, dtype=np.uint64) for x in rows["shingles"]]
+        sets = [x.view(np.uint64) for x in rows["shingles"]]
         node = rows["node"].to_numpy()
         links = search(sets, np.flatnonzero(rows["asks"].to_numpy()), percent)
         return pd.DataFrame([(node[a], node[b]) for a, b in links], columns=["u", "v"], dtype="int64")
     return link
 
 
+def _likely(sets: DataFrame, percent: int) -> DataFrame:
+    """Texts whose lowest shingles also occur in different sets, not only in copies."""
+    low = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1 + F.floor(F.col("n") / SPARE)
+    low = sets.select("node", "n", F.explode(F.slice("shingles", 1, low.cast("int"))).alias("h"))
+    shared = low.groupBy("h").agg(F.count("*").alias("df")).where("df > 1")
+    need = 1 + F.floor(F.ceil(F.col("n") * percent / 100) / SPARE)
+    return low.join(shared, "h").groupBy("node", "n").count().where(F.col("count") >= need).select("node")
+
+
 def _families(sets: DataFrame, percent: int) -> DataFrame:
     """``node`` and ``family`` for texts that meet on a short list."""
-    postings = sets.select("node", "n", F.explode("list").alias("h"))
+    postings = sets.select("node", "n", F.explode("shingles").alias("h"))
     counts = postings.groupBy("h").agg(F.count("*").alias("df"), F.min("node").alias("pivot")).where("df > 1")
     shared = postings.join(counts, "h")
     # Rarest shingles first: those of one text alone, then by length of list.
@@ -161,7 +170,7 @@ def _links(sets: DataFrame, percent: int) -> DataFrame:
     one block.  Most then hang together, and only texts outside the family's
     largest component are compared with all blocks.
     """
-    members = saved(sets.join(_families(sets.drop("shingles"), percent), "node").select("node", "n", "shingles", "family"), "members")
+    members = saved(sets.join(_families(sets, percent), "node").select("node", "n", "shingles", "family"), "members")
     blocks = members.groupBy("family").agg(
         F.ceil(F.greatest(F.count("*") / BLOCK_TEXTS, F.sum("n") / BLOCK_SHINGLES)).alias("blocks")).where("family is not null")
     rows = members.join(blocks, "family").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
@@ -217,13 +226,14 @@ def similar_texts(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFra
                 sets = list(shingle_sets(part, words))
                 yield pa.RecordBatch.from_arrays([
                     batch["doc_id"].slice(first, len(part)), pa.array([_set_key(s) for s in sets], pa.binary()),
-                    pa.array([len(s) for s in sets], pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary()),
-                    pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))], names=["doc_id", "set_key", "n", "shingles", "list"])
+                    pa.array([len(s) for s in sets], pa.int64()),
+                    pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))], names=["doc_id", "set_key", "n", "shingles"])
 
     found = docs.withColumn("slot", slot_of("doc_id")).mapInArrow(
-        full_sets, "doc_id bigint, set_key binary, n bigint, shingles binary, list array<bigint>")
-    sets = saved(found.join(classes, "set_key").where("doc_id = node").dropDuplicates(["set_key"]).select("node", "n", "shingles", "list"), "sets")
-    joined = connected_components(_links(sets, percent))
+        full_sets, "doc_id bigint, set_key binary, n bigint, shingles array<bigint>")
+    sets = saved(found.join(classes, "set_key").where("doc_id = node").dropDuplicates(["set_key"]).select("node", "n", "shingles"), "sets")
+    sets = sets.join(_likely(sets, percent), "node", "left_semi")
+    joined = connected_components(_links(saved(sets, "likely"), percent))
     classes = classes.join(joined, "node", "left").select("set_key", F.coalesce("component", "node").alias("component_id"))
     alone = rows.where("not suspect").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
     linked = rows.where("suspect").join(classes, "set_key", "left").select("doc_id", "n_shingles", "component_id")
