@@ -1,119 +1,122 @@
-"""Byte-level BPE with Spark's higher-order functions.
+"""Byte-level BPE: encode texts by ranked merges, and decode ids again.
 
-A word is an array of byte pieces.  Each step of a fold merges the adjacent
-pair of lowest rank, until no pair has one.  Ranks, and the ids of the most
-frequent words, are literals of the plan, so texts are encoded where they are
-read and never shuffled.  Decoding looks up the bytes of every id and joins
-them.
+Each distinct word is split into bytes, and the adjacent pair of lowest rank
+is merged until no pair has a rank.  The rank map travels with the job, so
+texts are encoded where they are read and never shuffled.  Decoding joins the
+bytes of every id.
 """
 
 from __future__ import annotations
 
 import base64
-import json
-import zlib
-
-from pyspark.sql import Column, DataFrame
+import hashlib
+import heapq
+from collections.abc import Iterator
+from functools import lru_cache
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The split pattern of the rank files, with Unicode classes for \s.
-PATTERN = r"(?U)'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-BUCKETS = 1 << 16
-FREQUENT = 60_000
-NO_RANK = (1 << 31) - 1
+from parcelyard.llm.pretokens import PieceIds
+from parcelyard.llm.textarrays import slices
+
+SLICE_CHARS = 2_000_000
+LONG_WORD = 64
+
+
+def merge_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """Ids of one word: the first pair of lowest rank is merged, again and again."""
+    if word in ranks:
+        return [ranks[word]]
+    if len(word) > LONG_WORD:
+        return _merge_long(word, ranks)
+    pieces = [word[k:k + 1] for k in range(len(word))]
+    while len(pieces) > 1:
+        rank, k = min((ranks.get(a + b, len(ranks)), k) for k, (a, b) in enumerate(zip(pieces, pieces[1:])))
+        if rank == len(ranks):
+            break
+        pieces[k:k + 2] = [pieces[k] + pieces[k + 1]]
+    return [ranks[p] for p in pieces]
+
+
+def _merge_long(word: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """The same merges with the pairs in a heap, for words of any length."""
+    size = len(word)
+    end, before = list(range(1, size + 1)), list(range(-1, size - 1))
+    pairs = [(ranks[word[k:k + 2]], k, k + 2) for k in range(size - 1) if word[k:k + 2] in ranks]
+    heapq.heapify(pairs)
+    alive = [True] * size
+
+    def offer(k: int) -> None:
+        if k >= 0 and end[k] < size and (rank := ranks.get(word[k:end[end[k]]])) is not None:
+            heapq.heappush(pairs, (rank, k, end[end[k]]))
+
+    while pairs:
+        _, k, stop = heapq.heappop(pairs)
+        if not alive[k] or end[k] == size or end[end[k]] != stop:
+            continue  # one of the two has been merged meanwhile
+        alive[end[k]] = False
+        end[k] = stop
+        if stop < size:
+            before[stop] = k
+        offer(k)
+        offer(before[k])
+    return [ranks[word[k:end[k]]] for k in range(size) if alive[k]]
+
+
+@lru_cache(maxsize=1)
+def _coder(rank_file: bytes) -> tuple[PieceIds, list[bytes]]:
+    """The encoder of words and the bytes of every id, from lines of base64 text and rank."""
+    ranks = {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, rank_file.splitlines())}
+    pieces = [b""] * (max(ranks.values()) + 1)
+    for piece, rank in ranks.items():
+        pieces[rank] = piece
+    return PieceIds(lambda words: [merge_word(w.encode(), ranks) for w in words]), pieces
+
+
+def encode(docs: DataFrame, rank_file: str) -> DataFrame:
+    """``doc_id`` and ``ids``, the token ids of every ``text``; a null text has none.
+
+    ``rank_file`` is read where the job is built and sent to the executors.
+    """
+    with open(rank_file, "rb") as file:
+        content = file.read()
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words, _ = _coder(content)
+        for batch in batches:
+            for first, part in slices(pc.fill_null(batch["text"], ""), SLICE_CHARS):
+                rows = words.encode(part)
+                offsets = np.concatenate([[0], np.cumsum([len(r) for r in rows])]).astype(np.int32)
+                ids = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(rows), pa.int32()))
+                yield pa.RecordBatch.from_arrays([batch["doc_id"].slice(first, len(part)), ids], names=["doc_id", "ids"])
 
-def bind(value: Column, body) -> Column:
-    """``body`` of a value that is evaluated once, however often it is used."""
-    return F.transform(F.array(value), body)[0]
+    return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(
+        run, "doc_id bigint, ids array<int>")
 
 
-def read_ranks(rank_file: str) -> dict[bytes, int]:
-    """Pieces and their ranks from a file of base64 text and number per line."""
+def decode(encoded: DataFrame, rank_file: str) -> DataFrame:
+    """``doc_id``, ``n_tokens``, ``ids_sha256`` (ids as little-endian unsigned
+    32-bit integers) and ``decoded``, the bytes that the ids stand for."""
     with open(rank_file, "rb") as file:
-        return {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, file)}
-
-
-def lookup_table(entries: dict[str, object], value_type: str) -> Column:
-    """A literal map from text to a value, split into buckets by checksum so that a lookup takes constant time."""
-    buckets: list[dict[str, object]] = [{} for _ in range(BUCKETS)]
-    for key, value in entries.items():
-        buckets[zlib.crc32(key.encode()) % BUCKETS][key] = value
-    return F.from_json(F.lit(json.dumps(buckets)), f"array<map<string,{value_type}>>")
-
-
-def look_up(table: Column, key: Column) -> Column:
-    """The value of ``key`` in a table bound by ``bind``, or null."""
-    return F.try_element_at(F.element_at(table, (F.crc32(key.cast("binary")) % BUCKETS + 1).cast("int")), key)
-
-
-class ByteBpe:
-    """Encoder and decoder for a rank file; pieces are written in hexadecimal."""
-
-    def __init__(self, rank_file: str):
-        ranks = read_ranks(rank_file)
-        self.ranks = lookup_table({piece.hex(): rank for piece, rank in ranks.items()}, "int")
-        pieces = [""] * (max(ranks.values()) + 1)
-        for piece, rank in ranks.items():
-            pieces[rank] = piece.hex()
-        self.pieces = F.from_json(F.lit(json.dumps(pieces)), "array<string>")
-        self.codes = F.from_json(F.lit(json.dumps([k.to_bytes(4, "little").hex() for k in range(len(pieces))])), "array<string>")
-
-    @staticmethod
-    def merge_word(word: Column, ranks: Column) -> Column:
-        """Ids of one word by ranked merges; ``ranks`` is the bound table."""
-        def rank(piece: Column) -> Column:
-            return F.coalesce(look_up(ranks, piece), F.lit(NO_RANK))
-
-        def start(text: Column) -> Column:
-            pieces = F.transform(F.sequence(F.lit(1), F.length(text), F.lit(2)), lambda i: F.substring(text, i, F.lit(2)))
-            return bind(pieces, lambda p: F.struct(p.alias("p"), F.when(F.size(p) < 2, F.array().cast("array<int>")).otherwise(
-                F.transform(F.sequence(F.lit(1), F.greatest(F.size(p) - 1, F.lit(1))),
-                            lambda i: rank(F.concat(F.get(p, i - 1), F.coalesce(F.get(p, i), F.lit("")))))).alias("r")))
-
-        def merge(state: Column, _: Column) -> Column:
-            """Join the first pair of lowest rank; only its two neighbours get new ranks."""
-            p, r = state["p"], state["r"]
-
-            def at(i: Column) -> Column:
-                def joined(piece: Column) -> Column:
-                    left = F.when(i > 1, F.array(rank(F.concat(F.get(p, i - 2), piece)))).otherwise(F.array().cast("array<int>"))
-                    right = F.when(i < F.size(r), F.array(rank(F.concat(piece, F.get(p, i + 1))))).otherwise(F.array().cast("array<int>"))
-                    return F.struct(
-                        F.concat(F.slice(p, 1, i - 1), F.array(piece), F.slice(p, i + 2, F.size(p))).alias("p"),
-                        F.concat(F.slice(r, 1, F.greatest(i - 2, F.lit(0))), left, right, F.slice(r, i + 2, F.size(r))).alias("r"))
-                return bind(F.concat(F.get(p, i - 1), F.get(p, i)), joined)
-
-            lowest = F.coalesce(F.array_min(r), F.lit(NO_RANK))
-            return bind(lowest, lambda m: F.when(m == NO_RANK, state).otherwise(
-                bind(F.array_position(r, m).cast("int"), at)))
-
-        text = F.lower(F.hex(F.encode(word, "UTF-8")))
-        merged = bind(text, lambda t: F.aggregate(F.sequence(F.lit(1), F.greatest(F.shiftright(F.length(t), 1), F.lit(1))), start(t), merge))
-        return F.transform(merged["p"], lambda piece: look_up(ranks, piece))
-
-    def encode(self, docs: DataFrame, frequent: int = FREQUENT) -> DataFrame:
-        """``docs`` with ``ids``, the token ids of every ``text``.
-
-        Words are counted over all texts.  The ``frequent`` most frequent are
-        encoded once and kept as a literal map; any other word is merged where
-        it stands, with the same result.  A null text has no ids.
-        """
-        words = F.regexp_extract_all(F.coalesce(F.col("text").cast("string"), F.lit("")), F.lit(PATTERN), F.lit(0))
-        common = (docs.select(F.explode(words).alias("word")).groupBy("word").count()
-                  .orderBy(F.desc("count"), "word").limit(frequent)
-                  .select("word", bind(self.ranks, lambda ranks: self.merge_word(F.col("word"), ranks)).alias("ids")))
-        known = lookup_table({row["word"]: row["ids"] for row in common.collect()}, "array<int>")
-        return docs.withColumn("ids", bind(known, lambda known: bind(self.ranks, lambda ranks: F.flatten(F.transform(
-            words, lambda w: F.coalesce(look_up(known, w), self.merge_word(w, ranks)))))))
-
-    def decode(self, ids: Column) -> Column:
-        """The bytes that ids stand for."""
-        return F.unhex(bind(self.pieces, lambda pieces: F.array_join(F.transform(ids, lambda i: F.element_at(pieces, i + 1)), "")))
-
-    def packed(self, ids: Column) -> Column:
-        """Ids as little-endian unsigned 32-bit integers."""
-        return F.unhex(bind(self.codes, lambda codes: F.array_join(F.transform(ids, lambda i: F.element_at(codes, i + 1)), "")))
+        content = file.read()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _, pieces = _coder(content)
+        for batch in batches:
+            ends = batch["ids"].offsets.to_numpy()
+            ids = batch["ids"].values.to_numpy(zero_copy_only=False).astype("<u4")
+            rows = [ids[a:b] for a, b in zip(ends, ends[1:])]
+            yield pa.RecordBatch.from_arrays([
+                batch["doc_id"], pa.array([len(r) for r in rows], pa.int64()),
+                pa.array([hashlib.sha256(r.tobytes()).hexdigest() for r in rows], pa.string()),
+                pa.array([b"".join([pieces[i] for i in r.tolist()]) for r in rows], pa.binary())],
+                names=["doc_id", "n_tokens", "ids_sha256", "decoded"])
+
+    return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded binary")
 
 
 def encode_and_decode(docs: DataFrame, rank_file: str) -> DataFrame:
@@ -122,8 +125,5 @@ def encode_and_decode(docs: DataFrame, rank_file: str) -> DataFrame:
     Returns ``doc_id``, ``n_tokens`` and the SHA-256 of the packed ids and of
     the decoded bytes.  Null texts count as empty; other columns are ignored.
     """
-    bpe = ByteBpe(rank_file)
-    encoded = bpe.encode(docs.select("doc_id", "text"))
-    return encoded.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
-                          F.sha2(bpe.packed(F.col("ids")), 256).alias("ids_sha256"),
-                          F.sha2(bpe.decode(F.col("ids")), 256).alias("decoded_sha256"))
+    return decode(encode(docs, rank_file), rank_file).select(
+        "doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -7,7 +7,9 @@ by hash, so the library is called once for each distinct piece.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import regex
@@ -15,6 +17,7 @@ import regex
 from parcelyard.llm.textarrays import Texts, hash_spans
 
 LETTER, NUMBER, BLANK, OTHER = 1, 2, 3, 0
+KEPT_PIECES = 1_500_000
 
 
 @lru_cache(maxsize=1)
@@ -93,3 +96,44 @@ def distinct(texts: Texts, starts: np.ndarray) -> tuple[list[str], np.ndarray]:
     _, begin, end, number = distinct_spans(texts, starts)
     text = texts.text
     return [text[a:b] for a, b in zip(begin.tolist(), end.tolist())], number
+
+
+class PieceIds:
+    """Ids of the pieces of byte-level BPE met so far, found by hash.
+
+    ``encode_words`` gives the ids of new pieces.  Holds ``KEPT_PIECES``
+    pieces and those of one slice at most, then starts afresh.
+    """
+
+    def __init__(self, encode_words: Callable[[list[str]], list[list[int]]]):
+        self.encode_words = encode_words
+        self.forget()
+
+    def forget(self) -> None:
+        self.hashes = np.zeros(0, dtype=np.uint64)
+        self.begin = self.size = np.zeros(0, dtype=np.int64)
+        self.flat = np.zeros(0, dtype=np.int32)
+
+    def learn(self, hashes: np.ndarray, words: list[str]) -> None:
+        ids = self.encode_words(words)
+        size = np.fromiter(map(len, ids), dtype=np.int64, count=len(ids))
+        begin = np.cumsum(size) - size + len(self.flat)
+        self.flat = np.concatenate([self.flat, np.fromiter(chain.from_iterable(ids), dtype=np.int32, count=int(size.sum()))])
+        at = np.searchsorted(self.hashes, hashes)
+        self.hashes, self.begin, self.size = (np.insert(old, at, new) for old, new in (
+            (self.hashes, hashes), (self.begin, begin), (self.size, size)))
+
+    def encode(self, part: Texts) -> list[np.ndarray]:
+        """The ids of each text."""
+        starts = byte_level_starts(part)
+        hashes, begin, end, number = distinct_spans(part, starts)
+        if len(self.hashes) > KEPT_PIECES:
+            self.forget()
+        new = np.flatnonzero(~np.isin(hashes, self.hashes, assume_unique=True))
+        self.learn(hashes[new], [part.text[a:b] for a, b in zip(begin[new].tolist(), end[new].tolist())])
+        known = np.searchsorted(self.hashes, hashes)[number]
+        count = self.size[known]
+        upto = np.cumsum(count)
+        flat = self.flat[np.repeat(self.begin[known] - upto + count, count) + np.arange(upto[-1] if len(upto) else 0)]
+        cuts = np.concatenate([[0], upto])[np.searchsorted(starts, part.offsets)]
+        return np.split(flat, cuts[1:-1])

@@ -10,7 +10,6 @@ from __future__ import annotations
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -19,68 +18,41 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from parcelyard.llm.pretokens import byte_level_starts, distinct_spans
+from parcelyard.llm.pretokens import PieceIds
 from parcelyard.llm.textarrays import Texts, slices
 
 SLICE_CHARS = 2_000_000
-KEPT_PIECES = 1_500_000
 
 
-class PieceIds:
-    """Ids of pieces met so far, found by hash; holds ``KEPT_PIECES`` pieces and those of one slice at most."""
-
-    def __init__(self, definition: str):
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.forget()
-
-    def forget(self) -> None:
-        self.hashes = np.zeros(0, dtype=np.uint64)
-        self.begin = self.size = np.zeros(0, dtype=np.int64)
-        self.flat = np.zeros(0, dtype=np.int32)
+@lru_cache(maxsize=1)
+def _tokenizer(definition: str) -> tuple[Tokenizer, list[str], PieceIds]:
+    tokenizer = Tokenizer.from_str(definition)
 
-    def learn(self, hashes: np.ndarray, words: list[str]) -> None:
+    def encode(words: list[str]) -> list[list[int]]:
         ids = []
         for k in range(0, len(words), 2000):  # the library's results are large, so only a few are held
-            ids += [x.ids for x in self.tokenizer.encode_batch_fast(words[k:k + 2000], add_special_tokens=False)]
-        size = np.fromiter(map(len, ids), dtype=np.int64, count=len(ids))
-        begin = np.cumsum(size) - size + len(self.flat)
-        self.flat = np.concatenate([self.flat, np.fromiter(chain.from_iterable(ids), dtype=np.int32, count=int(size.sum()))])
-        at = np.searchsorted(self.hashes, hashes)
-        self.hashes, self.begin, self.size = (np.insert(old, at, new) for old, new in (
-            (self.hashes, hashes), (self.begin, begin), (self.size, size)))
-
-    def encode(self, part: Texts) -> list[np.ndarray]:
-        """The ids of each text."""
-        starts = byte_level_starts(part)
-        hashes, begin, end, number = distinct_spans(part, starts)
-        if len(self.hashes) > KEPT_PIECES:
-            self.forget()
-        new = np.flatnonzero(~np.isin(hashes, self.hashes, assume_unique=True))
-        self.learn(hashes[new], [part.text[a:b] for a, b in zip(begin[new].tolist(), end[new].tolist())])
-        known = np.searchsorted(self.hashes, hashes)[number]
-        count = self.size[known]
-        upto = np.cumsum(count)
-        flat = self.flat[np.repeat(self.begin[known] - upto + count, count) + np.arange(upto[-1] if len(upto) else 0)]
-        cuts = np.concatenate([[0], upto])[np.searchsorted(starts, part.offsets)]
-        rows = np.split(flat, cuts[1:-1])
-        for s in self.special:  # the library cuts these out before it splits
-            if s in part.text:
-                for k, (a, b) in enumerate(zip(part.offsets, part.offsets[1:])):
-                    if s in part.text[a:b]:
-                        rows[k] = np.array(self.tokenizer.encode(part.text[a:b], add_special_tokens=False).ids, dtype=np.int32)
-        return rows
+            ids += [x.ids for x in tokenizer.encode_batch_fast(words[k:k + 2000], add_special_tokens=False)]
+        return ids
 
+    return tokenizer, [t.content for t in tokenizer.get_added_tokens_decoder().values()], PieceIds(encode)
 
-@lru_cache(maxsize=1)
-def _piece_ids(definition: str) -> PieceIds:
-    return PieceIds(definition)
+
+def _rows(definition: str, part: Texts) -> list[np.ndarray]:
+    """The ids of each text."""
+    tokenizer, special, pieces = _tokenizer(definition)
+    rows = pieces.encode(part)
+    for s in special:  # the library cuts these out before it splits
+        if s in part.text:
+            for k, (a, b) in enumerate(zip(part.offsets, part.offsets[1:])):
+                if s in part.text[a:b]:
+                    rows[k] = np.array(tokenizer.encode(part.text[a:b], add_special_tokens=False).ids, dtype=np.int32)
+    return rows
 
 
 def _encode(definition: str, end_id: int, texts: pa.Array) -> pa.Array:
     """Ids of each text with the end id."""
     end = np.array([end_id], dtype=np.int32)
-    rows = [np.concatenate([row, end]) for _, part in slices(texts, SLICE_CHARS) for row in _piece_ids(definition).encode(part)]
+    rows = [np.concatenate([row, end]) for _, part in slices(texts, SLICE_CHARS) for row in _rows(definition, part)]
     offsets = np.concatenate([[0], np.cumsum([len(row) for row in rows], dtype=np.int64)]).astype(np.int32)
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(rows) if rows else [], pa.int32()))
 
