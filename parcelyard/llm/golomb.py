@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 PER_OWNER = 2_000_000
@@ -106,24 +106,25 @@ def joined_bits(answers: list) -> np.ndarray:
 SLOTS = 1 << 23
 
 
-def slot_bits(ids: DataFrame, column: str) -> np.ndarray:
-    """A bit set of fixed size (1 MB) that holds a hash of every id.
+def slot_bits(ids: DataFrame, column: str, slots: int = SLOTS, hashed: bool = True) -> np.ndarray:
+    """A bit set of fixed size (1 MB by default) that holds a hash of every id.
 
     It lets a later scan pass over most other rows early.  Some of them pass
     it, so what follows must still compare ids or texts.
+    Without ``hashed`` the column holds the places themselves.
     """
-    slot = slot_of(column) + 1  # Spark's bitmap functions count from 1
+    slot = (slot_of(column, slots) if hashed else F.col(column)) + 1  # Spark's bitmap functions count from 1
     parts = (ids.select(slot.alias("slot"))
              .groupBy(F.bitmap_bucket_number("slot").alias("bucket"))
              .agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits")).collect())
-    out = np.zeros(SLOTS, dtype=bool)
+    out = np.zeros(slots, dtype=bool)
     for part in parts:
         bits = np.unpackbits(np.frombuffer(bytes(part["bits"]), dtype=np.uint8), bitorder="little")
         first = (part["bucket"] - 1) * len(bits)
-        out[first:first + len(bits)] |= bits[:max(0, SLOTS - first)].astype(bool)
+        out[first:first + len(bits)] |= bits[:max(0, slots - first)].astype(bool)
     return np.packbits(out)
 
 
-def slot_of(column: str) -> F.Column:
+def slot_of(column: str, slots: int = SLOTS) -> Column:
     """Place of an id in the bit set, from 0."""
-    return F.pmod(F.xxhash64(F.col(column)), F.lit(SLOTS))
+    return F.pmod(F.xxhash64(F.col(column)), F.lit(slots))

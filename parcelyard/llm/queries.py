@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelyard.llm import byte_bpe, exact_dedup, hilbert, line_crf, mixing, ngram_join, quality_rules, token_counts, token_orc
+from parcelyard.llm import byte_bpe, exact_dedup, hilbert, line_crf, mixing, ngram_join, passage_dedup, quality_rules, token_counts, token_orc
 from parcelyard.session import new_run_folder
 
 
@@ -50,6 +50,11 @@ def byte_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
     return byte_bpe.encode_and_decode(documents(spark, source_dir), tokenizer("byte_bpe_multi_50k.tiktoken"))
 
 
+def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Documents that share passages with others, and which copies to remove."""
+    return passage_dedup.repeated_passages(documents(spark, source_dir))
+
+
 def piece_token_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Tokens per document for the SentencePiece model, and which exceed 4,096."""
     return token_counts.count_tokens(documents(spark, source_dir), tokenizer("piece_bpe_32k.model"), limit=4096)
