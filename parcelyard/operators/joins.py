@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,17 +11,11 @@ from pyspark.sql import functions as F
 def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged.
 
-    The check counts at most ``max_rows + 1`` rows of a persisted copy, so
-    the rows it computes are reused by the broadcast instead of being built
-    twice; a lost cached block is rebuilt from lineage.  Beyond the bound the
-    copy is released and the join falls back to a shuffle (where AQE may
-    still pick a broadcast at runtime or split skewed partitions).
+    Nothing is kept between calls, so a reloaded source table is always read
+    anew.  Beyond the bound the join falls back to a shuffle, where AQE may
+    still pick a broadcast at runtime or split skewed partitions.
     """
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    if cached.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(cached)
-    cached.unpersist()
-    return df
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
 
 
 def point_in_time_join(facts: DataFrame, versions: DataFrame, key: str, at: str,

@@ -68,7 +68,7 @@ def mask_after(orders: DataFrame, cutoff: dt.datetime | None) -> DataFrame:
     """
     if cutoff is None:
         return orders.withColumn("is_demo_masked_flag", F.lit(False))
-    cut = F.lit(cutoff).cast("timestamp_ntz")
+    cut = F.lit(cutoff.isoformat(sep=" ")).cast("timestamp_ntz")  # as text, so no time zone moves it
     is_delivered = F.col("order_status") == "delivered"
     carrier_masked = is_delivered & (F.col("carrier_ts") > cut)
     delivered_masked = is_delivered & (F.col("delivered_ts") > cut)

@@ -29,15 +29,15 @@ SEVERITY_ORDER = ("High", "Medium", "Low")
 # Failure-reason catalogue: id, category and description (FR01-04 customer,
 # FR05-07 operations, FR08-09 external; FR09 is severe weather).
 FAILED_REASONS = [
-    ("FR01", "customer", "Khách hàng vắng nhà / không có mặt tại địa chỉ"),
-    ("FR02", "customer", "Không liên lạc được (thuê bao, không nghe máy)"),
-    ("FR03", "customer", "Sai địa chỉ hoặc địa chỉ không tồn tại"),
-    ("FR04", "customer", "Khách hàng đổi ý, từ chối nhận hàng"),
-    ("FR05", "operations", "Quá tải tuyến đường / không kịp thời gian giao trong ngày"),
-    ("FR06", "operations", "Hàng hóa bị hư hỏng hoặc thất lạc trong quá trình vận chuyển"),
-    ("FR07", "operations", "Xe tải / xe máy gặp sự cố dọc đường"),
-    ("FR08", "external", "Khu vực bị phong tỏa / không có đường vào"),
-    ("FR09", "external", "Thời tiết quá cực đoan (ngập lụt, bão)"),
+    ("FR01", "customer", "Nobody was there to take the parcel"),
+    ("FR02", "customer", "The customer could not be reached by phone"),
+    ("FR03", "customer", "The address is wrong or incomplete"),
+    ("FR04", "customer", "The customer no longer wanted the order"),
+    ("FR05", "operations", "The route had more stops than the day allowed"),
+    ("FR06", "operations", "The parcel was damaged or lost on the way"),
+    ("FR07", "operations", "The vehicle broke down"),
+    ("FR08", "external", "The road to the address was closed"),
+    ("FR09", "external", "Severe weather stopped the delivery"),
 ]
 FAILED_REASON_IDS = tuple(r[0] for r in FAILED_REASONS)
 SEVERE_WEATHER_REASON = "FR09"

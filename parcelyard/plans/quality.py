@@ -275,7 +275,7 @@ def audit_attempts(raw_attempts: DataFrame, lifecycle: DataFrame, latest_roster:
         F.max(F.coalesce("_not_rising", F.lit(False))).alias("_nr"),
         F.max_by("attempt_status", "attempt_number").alias("_final_status"),
         F.count_if(F.col("attempt_status") == "success").alias("_succ"),
-        F.max(F.when(F.col("attempt_status") == "success", F.col("attempt_number"))).alias("_succ_no"))
+        F.min(F.when(F.col("attempt_status") == "success", F.col("attempt_number"))).alias("_succ_no"))
     po = per_order.join(orders.select("order_id", "_order", "delivered_ts"), "order_id", "left")
     final_ok = F.col("_final_status") == "success"
     order_rules: list[tuple[str, str, Column]] = [
