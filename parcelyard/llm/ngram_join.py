@@ -32,6 +32,7 @@ from parcelyard.llm.textarrays import mix, shingle_sets, slices
 BLOCK_TEXTS = 1000
 BLOCK_SHINGLES = 2_000_000
 SPARE = 25  # one shingle in so many is looked up beyond the fewest that must be
+FAMILY_SPARE = 4  # the same when families are formed, where it lets frequent shingles be set aside
 
 
 def least_overlap(size: int | np.ndarray, percent: int) -> int | np.ndarray:
@@ -132,7 +133,7 @@ def search(sets: list[np.ndarray], queries: np.ndarray, percent: int) -> list[tu
 
 def _link(percent: int):
     def link(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("asks", ascending=False).drop_duplicates("node")
+        rows = rows.sort_values("asks", ascending=False).drop_duplicates(["node", "tag"])
         sets = [x.view(np.uint64) for x in rows["shingles"]]
         node = rows["node"].to_numpy()
         links = search(sets, np.flatnonzero(rows["asks"].to_numpy()), percent)
@@ -140,43 +141,49 @@ def _link(percent: int):
     return link
 
 
-def _likely(sets: DataFrame, percent: int) -> DataFrame:
-    """Texts whose lowest shingles also occur in different sets, not only in copies."""
-    low = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1 + F.floor(F.col("n") / SPARE)
-    low = sets.select("node", "n", F.explode(F.slice("shingles", 1, low.cast("int"))).alias("h"))
-    shared = low.groupBy("h").agg(F.count("*").alias("df")).where("df > 1")
-    need = 1 + F.floor(F.ceil(F.col("n") * percent / 100) / SPARE)
-    return low.join(shared, "h").groupBy("node", "n").count().where(F.col("count") >= need).select("node")
+def _families(sets: DataFrame, percent: int, spare: int) -> DataFrame:
+    """``node``, ``family`` and its number of ``blocks`` for texts that meet on a short list.
 
-
-def _families(sets: DataFrame, percent: int) -> DataFrame:
-    """``node`` and ``family`` for texts that meet on a short list."""
-    postings = sets.select("node", "n", F.explode("shingles").alias("h"))
+    Linked sets share T shingles, and so at least k within the lowest
+    (size - T + k) of each.  Only these are counted, and each set may then set
+    aside its k - 1 most frequent ones: the rarest of the k stays in both.
+    k - 1 is one ``spare``-th of T; with 1, all shingles are counted.
+    """
+    least = F.ceil(F.col("n") * percent / 100)
+    looked_up = F.least("n", F.col("n") - least + 1 + F.floor(F.col("n") / spare))
+    aside = F.least(least - 1, F.floor(least / spare))
+    postings = sets.select("node", "tag", F.col("n").cast("int").alias("n"), F.explode(F.slice("shingles", 1, looked_up.cast("int"))).alias("h"))
     counts = postings.groupBy("h").agg(F.count("*").alias("df"), F.min("node").alias("pivot")).where("df > 1")
-    shared = postings.join(counts, "h")
-    # Rarest shingles first: those of one text alone, then by length of list.
-    alone = F.col("n") - F.count("*").over(Window.partitionBy("node"))
-    rank = F.row_number().over(Window.partitionBy("node").orderBy("df", "h"))
-    short = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1
-    edges = shared.select("node", "pivot", (rank + alone <= short).alias("short")).where("short").select(
+    # Half a hash breaks ties; those that remain share a rank, which only keeps more.
+    shared = postings.join(counts, "h").select("node", "tag", "n", "pivot", "df", F.shiftright("h", 32).cast("int").alias("tie"))
+    text = Window.partitionBy("node", "tag")
+    alone = looked_up - F.count("*").over(text)
+    rank = F.rank().over(text.orderBy("df", "tie"))
+    edges = shared.select("node", "pivot", (rank + alone <= looked_up - aside).alias("short")).where("short").select(
         F.col("node").alias("u"), F.col("pivot").alias("v"))
-    return connected_components(edges).withColumnRenamed("component", "family")
+    families = saved(connected_components(edges).withColumnRenamed("component", "family"), "families")
+    blocks = sets.select("node", "n").join(families, "node").groupBy("family").agg(
+        F.ceil(F.greatest(F.count("*") / BLOCK_TEXTS, F.sum("n") / BLOCK_SHINGLES)).alias("blocks"))
+    return saved(families.join(blocks, "family"), "sized_families")
 
 
 def _links(sets: DataFrame, percent: int) -> DataFrame:
     """Enough links to connect what is linked, found family by family.
 
-    A large family is split into blocks.  Its texts are first compared with
-    one block.  Most then hang together, and only texts outside the family's
-    largest component are compared with all blocks.
+    A large family is formed anew with all shingles counted, which mostly
+    breaks it up.  What stays large is split into blocks.  Its texts are first
+    compared with one block.  Most then hang together, and only texts outside
+    the family's largest component are compared with all blocks.
     """
-    members = saved(sets.join(_families(sets, percent), "node").select("node", "n", "shingles", "family"), "members")
-    blocks = members.groupBy("family").agg(
-        F.ceil(F.greatest(F.count("*") / BLOCK_TEXTS, F.sum("n") / BLOCK_SHINGLES)).alias("blocks")).where("family is not null")
-    rows = members.join(blocks, "family").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
+    members = saved(sets.join(_families(sets, percent, FAMILY_SPARE), "node"), "members")
+    large = members.where("blocks > 1").drop("family", "blocks")
+    if not large.isEmpty():
+        smaller = saved(large.join(_families(large, percent, 1), "node"), "smaller_families")
+        members = members.where("blocks = 1").unionByName(smaller)
+    rows = members.withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
     everywhere = F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)
     own = F.array("block")
-    kept = ["family", "node", "shingles"]
+    kept = ["family", "node", "tag", "shingles"]
     first = (rows.select(*kept, "block", F.explode(F.when(F.col("block") == 0, everywhere).otherwise(own)).alias("part"))
              .withColumn("asks", F.col("block") == F.col("part")))
     schema = "u bigint, v bigint"
@@ -213,27 +220,32 @@ def similar_texts(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFra
     """
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
     senders = saved(docs.mapInArrow(_senders(words, percent), _SENDER_SQL), "low_shingles")
-    rows = saved(senders.join(found_elsewhere(senders), "sender", "left").mapInPandas(
+    rows = saved(senders.drop("prints").join(found_elsewhere(senders), "sender", "left").mapInPandas(
         _texts(percent), "doc_id bigint, n_shingles bigint, set_key binary, suspect boolean"), "texts")
-    classes = saved(rows.where("suspect").groupBy("set_key").agg(F.min("doc_id").alias("node")).where("node is not null"), "classes")
+    classes = rows.where("suspect").groupBy("set_key").agg(F.min("doc_id").alias("node")).where("node is not null")
+    # The tag tells different sets under one doc_id apart.
+    classes = saved(classes.withColumn("tag", F.row_number().over(Window.partitionBy("node").orderBy("set_key"))), "classes")
     chosen = slot_bits(classes, "node")
 
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = np.unpackbits(chosen).astype(bool)
+        sent = set()
         for batch in batches:
             batch = batch.filter(pa.array(bits[batch["slot"].to_numpy(zero_copy_only=False)]))
             for first, part in slices(batch["text"]):
-                sets = list(shingle_sets(part, words))
+                ids = batch["doc_id"].slice(first, len(part)).to_pylist()
+                rows = {(i, _set_key(x)): x for i, x in zip(ids, shingle_sets(part, words))}
+                rows = {row: x for row, x in rows.items() if row not in sent}  # repeated rows go out once a task
+                sent.update(rows)
                 yield pa.RecordBatch.from_arrays([
-                    batch["doc_id"].slice(first, len(part)), pa.array([_set_key(s) for s in sets], pa.binary()),
-                    pa.array([len(s) for s in sets], pa.int64()),
-                    pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))], names=["doc_id", "set_key", "n", "shingles"])
+                    pa.array([i for i, _ in rows], pa.int64()), pa.array([key for _, key in rows], pa.binary()),
+                    pa.array([len(x) for x in rows.values()], pa.int64()),
+                    pa.array([x.view(np.int64) for x in rows.values()], pa.list_(pa.int64()))], names=["doc_id", "set_key", "n", "shingles"])
 
     found = docs.withColumn("slot", slot_of("doc_id")).mapInArrow(
         full_sets, "doc_id bigint, set_key binary, n bigint, shingles array<bigint>")
-    sets = saved(found.join(classes, "set_key").where("doc_id = node").dropDuplicates(["set_key"]).select("node", "n", "shingles"), "sets")
-    sets = sets.join(_likely(sets, percent), "node", "left_semi")
-    joined = connected_components(_links(saved(sets, "likely"), percent))
+    sets = found.join(classes, "set_key").where("doc_id = node").select("node", "tag", "n", "shingles")
+    joined = connected_components(_links(saved(sets, "sets"), percent))
     classes = classes.join(joined, "node", "left").select("set_key", F.coalesce("component", "node").alias("component_id"))
     alone = rows.where("not suspect").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
     linked = rows.where("suspect").join(classes, "set_key", "left").select("doc_id", "n_shingles", "component_id")
