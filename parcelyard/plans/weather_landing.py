@@ -65,18 +65,22 @@ def weather_contract_breaks(rows: DataFrame) -> F.Column:
 
 
 def land_candidates(responses: DataFrame, landed: DataFrame, zones: DataFrame,
-                    loaded_at: dt.datetime) -> tuple[DataFrame, DataFrame]:
+                    loaded_at: dt.datetime, landed_days: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """(rows to append, rejected batches with a reason).
 
-    Candidates are flattened rows for known zones with nothing landed.  Per
-    (zone, date) the latest fetch wins (ties: the greater request id).  A
-    batch with any row outside the contract ranges is rejected whole.
+    Candidates are flattened rows for known zones with nothing in ``landed``,
+    less the zone-days in ``landed_days``.  Per (zone, date) the latest fetch
+    wins (ties: the greater request id).  A batch with any row outside the
+    contract ranges is rejected whole, also when that row's zone has landed.
     """
     rows, rejected = payloads.flatten_weather_responses(responses)
     known = bounded_broadcast(zones.select("zone_id").distinct(), MAX_ZONE_ROWS)
     landed_zones = landed.select("zone_id").distinct()
     cands = rows.join(known, "zone_id", "left_semi").join(landed_zones, "zone_id", "left_anti")
-    bad_batches = (cands.where(weather_contract_breaks(cands)).select("request_id").distinct()
+    if landed_days is not None:
+        days = landed_days.select("zone_id", F.col("date").cast("date").alias("date"))
+        cands = cands.join(days, ["zone_id", "date"], "left_anti")
+    bad_batches = (rows.where(weather_contract_breaks(rows)).select("request_id").distinct()
                    .withColumn("reject_reason", F.lit("contract_violation")))
     good = cands.join(bad_batches.select("request_id"), "request_id", "left_anti")
     w = Window.partitionBy("zone_id", "date").orderBy(F.col("fetched_at").desc(), F.col("request_id").desc())
@@ -90,18 +94,21 @@ def land_candidates(responses: DataFrame, landed: DataFrame, zones: DataFrame,
 
 
 def land_weather(spark: SparkSession, responses: DataFrame, landed: DataFrame, zones: DataFrame,
-                 landing_path: str, side_dir: str, loaded_at: dt.datetime | None = None) -> DataFrame:
+                 landing_path: str, side_dir: str, loaded_at: dt.datetime | None = None,
+                 landed_days: DataFrame | None = None) -> DataFrame:
     """Run the landing job; returns the rows this run appended.
 
     ``landed`` is what the landing table already holds (it may include rows
-    appended by earlier runs under ``landing_path``).  Writes retryable
+    appended by earlier runs under ``landing_path``); its zones are skipped.
+    Zones in ``landed_days`` are still open: only the days there are skipped,
+    so that later responses can add the others.  Writes retryable
     failures and rejected batches under ``side_dir`` and records the run.
     """
     loaded_at = loaded_at or dt.datetime.now().replace(microsecond=0)
     side_dir = side_dir.rstrip("/")
     verdicts = payloads.check_weather_payloads(responses)
     verdicts.where("retryable").write.mode("overwrite").parquet(f"{side_dir}/retry")
-    rows, rejects = land_candidates(responses, landed, zones, loaded_at)
+    rows, rejects = land_candidates(responses, landed, zones, loaded_at, landed_days)
     rejects.write.mode("overwrite").parquet(f"{side_dir}/rejected")
     run_id = f"weather-{loaded_at:%Y%m%d%H%M%S}"
     record_event(spark, f"{side_dir}/run_log", run_id, "open-meteo", "weather_daily", "start", "running")

@@ -79,7 +79,7 @@ def flatten_weather_responses(responses: DataFrame) -> tuple[DataFrame, DataFram
     Element ``i`` of a body belongs to ``zone_ids[i]``; position ``j`` of its
     parallel daily arrays is one day.  A batch is rejected whole when the
     element count differs from the zone list, an element lacks ``daily``,
-    or an element's daily arrays differ in length.
+    an element's daily arrays differ in length, or a date can't be read.
     """
     ok = responses.where(payload_verdict(F.col("status_code"), F.col("body"), "daily") == "ok")
     parsed = ok.select("request_id", "zone_ids", "fetched_at",
@@ -87,11 +87,14 @@ def flatten_weather_responses(responses: DataFrame) -> tuple[DataFrame, DataFram
                        _has_daily_flags(F.col("body")).alias("has_daily"))
     lengths_differ = F.exists("elements", lambda e: F.size(F.array_distinct(F.array(
         *[F.coalesce(F.size(e["daily"][src]), F.lit(-1)) for src, _ in DAILY_ARRAYS]))) != 1)
+    bad_dates = F.exists("elements", lambda e: F.exists(
+        e["daily"]["time"], lambda day: day.isNotNull() & day.try_cast("date").isNull()))
     reason = (F.when(F.col("elements").isNull(), F.lit("unparseable_body"))
               .when(F.size("elements") != F.size("zone_ids"), F.lit("length_mismatch"))
               .when(F.exists("has_daily", lambda h: ~h) | F.exists("elements", lambda e: e["daily"].isNull()),
                     F.lit("missing_daily"))
-              .when(lengths_differ, F.lit("daily_length_mismatch")))
+              .when(lengths_differ, F.lit("daily_length_mismatch"))
+              .when(bad_dates, F.lit("bad_date")))
     tagged = parsed.withColumn("reject_reason", reason)
     rejected = tagged.where(F.col("reject_reason").isNotNull()).select(
         "request_id", "zone_ids", "fetched_at", "reject_reason")
@@ -104,7 +107,7 @@ def flatten_weather_responses(responses: DataFrame) -> tuple[DataFrame, DataFram
         "request_id", "fetched_at", "zone_id",
         F.inline(F.arrays_zip(*[F.col("element.daily")[src].alias(dst) for src, dst in DAILY_ARRAYS])))
     rows = daily.select(
-        "request_id", "zone_id", F.to_date("date").alias("date"),
+        "request_id", "zone_id", F.col("date").try_cast("date").alias("date"),
         "temp_avg_c", "temp_min_c", "temp_max_c", "precipitation_mm",
         F.lit(WEATHER_SOURCE).alias("source"), "fetched_at")
     return rows, rejected
@@ -123,7 +126,8 @@ def flatten_holiday_responses(responses: DataFrame, start: dt.date | None = None
     """Public holidays as rows from stored yearly responses.
 
     A response is usable when its status is 200 and its body is a JSON
-    array; per (year, country) only the latest usable response counts.
+    array; per (year, country) only the latest usable response counts.  A
+    date that can't be read becomes NULL, which the calendar's contract reports.
     """
     v = F.try_parse_json("body")
     usable = responses.where((F.col("status_code") == 200)
@@ -131,7 +135,7 @@ def flatten_holiday_responses(responses: DataFrame, start: dt.date | None = None
     w = Window.partitionBy("year", "country_code").orderBy(F.col("fetched_at").desc())
     latest = usable.withColumn("_rn", F.row_number().over(w)).where("_rn = 1")
     rows = (latest.select(F.inline(F.from_json("body", _HOLIDAY_TYPE)))
-            .select(F.to_date("date").alias("holiday_date"),
+            .select(F.col("date").try_cast("date").alias("holiday_date"),
                     F.col("localName").alias("local_name"), "name",
                     F.col("countryCode").alias("country_code"))
             .distinct())

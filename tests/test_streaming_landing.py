@@ -2,6 +2,8 @@ import datetime as dt
 import json
 import os
 
+from pyspark.sql import functions as F
+
 from parcelyard.plans.weather_landing import land_weather, pending_batches
 from parcelyard.streaming.weather_stream import start_weather_landing
 
@@ -74,3 +76,31 @@ def test_streaming_landing_resumes(spark, scratch):
     q = start_weather_landing(spark, src, landing, [landed_dir], zones, ckpt, os.path.join(scratch, "side"))
     q.awaitTermination(120)
     assert spark.read.parquet(landing).count() == 4
+
+
+def test_stream_lands_a_zone_whose_days_arrive_apart(spark, scratch):
+    zones, landed, responses = inputs(spark)
+    later = responses.where("request_id = 'r1'").withColumn("body", F.regexp_replace("body", "2017-01-", "2017-02-"))
+    src, landed_dir, landing = (os.path.join(scratch, name) for name in ("responses", "landed", "weather_daily"))
+    landed.write.parquet(landed_dir)
+    for batch in (responses.where("request_id = 'r1'"), later):
+        batch.write.mode("append").parquet(src)
+        start_weather_landing(spark, src, landing, [landed_dir], zones, os.path.join(scratch, "ckpt"),
+                              os.path.join(scratch, "side")).awaitTermination(120)
+    got = spark.read.parquet(landing)
+    assert got.count() == 8 and got.select("zone_id", "date").distinct().count() == 8
+
+
+def test_one_bad_row_or_date_rejects_only_its_batch(spark, scratch):
+    zones, landed, _ = inputs(spark)
+    # Made-up payloads: r1 has an impossible temperature in a landed zone, r2 an impossible date.
+    hot = json.dumps(json.loads(body(1)) + json.loads(body(1, 80.0)))
+    responses = spark.createDataFrame([
+        ("r1", ["ZA", "ZD"], 200, hot, T(2018, 1, 1)),
+        ("r2", ["ZB"], 200, body(1).replace("2017-01-02", "2017-13-01"), T(2018, 1, 1)),
+        ("r3", ["ZC"], 200, body(1), T(2018, 1, 1)),
+    ], RESP)
+    rows = land_weather(spark, responses, landed.select("zone_id"), zones, os.path.join(scratch, "weather_daily"), os.path.join(scratch, "side"))
+    assert {r.zone_id for r in rows.collect()} == {"ZC"} and rows.count() == 2
+    rejected = {(r.request_id, r.reject_reason) for r in spark.read.parquet(os.path.join(scratch, "side", "rejected")).collect()}
+    assert rejected == {("r1", "contract_violation"), ("r2", "bad_date")}
