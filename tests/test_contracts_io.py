@@ -3,7 +3,9 @@ import os
 
 import pytest
 
-from parcelyard.plans.contracts import ATTEMPTS_CONTRACT, CUSTOMERS_CONTRACT, checked_rows, failure_report, table_verdict, validate_or_raise
+from parcelyard.plans.contracts import (
+    ATTEMPTS_CONTRACT, CUSTOMERS_CONTRACT, ORDERS_CONTRACT, checked_rows, failure_report, table_verdict, typed, validate_or_raise,
+)
 from parcelyard.session import strip_scheme
 from parcelyard.sources.files import audit_files, read_csv, write_csv
 from parcelyard.sources.sinks import EmptyLoadError, latest_loads, load_history, load_table, record_event
@@ -108,3 +110,17 @@ def test_file_audit_verdicts(spark, scratch):
     got = {os.path.basename(strip_scheme(r.path)): r.verdict for r in audit_files(spark, scratch, ".csv", manifest).collect()}
     assert got == {"good.csv": "ok", "empty.csv": "zero_bytes", "bad.csv": "bad_utf8",
                    "blank.csv": "blank_header", "notes.txt": "wrong_extension"}
+
+
+def test_unreadable_value_in_a_nullable_column_rejects_the_table(spark):
+    # Made-up orders; the second approval time is not a time.
+    orders = spark.createDataFrame(
+        [("o1", "c1", "delivered", "2017-01-01 10:00:00", None, "2017-01-09 00:00:00"),
+         ("o2", "c2", "delivered", "2017-01-01 10:00:00", "noon", "2017-01-09 00:00:00")],
+        "order_id string, customer_id string, order_status string, order_purchase_timestamp string, "
+        "order_approved_at string, order_estimated_delivery_date string")
+    checked = checked_rows(typed(orders, ORDERS_CONTRACT), ORDERS_CONTRACT)
+    assert checked.columns == [*orders.columns, "_failures"]
+    broken = {(r.column_name, r.rule): r.failing_rows for r in failure_report(checked, "shop_orders").collect() if r.rule == "type"}
+    assert broken == {("order_approved_at", "type"): 1}
+    assert not table_verdict(checked, "shop_orders").first().accepted
