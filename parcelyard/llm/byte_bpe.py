@@ -25,25 +25,14 @@ from parcelyard.llm.textarrays import slices
 
 SLICE_CHARS = 2_000_000
 LONG_WORD = 64
+STEP_WORDS = 50_000
+NO_RANK = np.iinfo(np.int32).max
 
 
 def merge_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """Ids of one word: the first pair of lowest rank is merged, again and again."""
+    """Ids of one word of any length: the first pair of lowest rank is merged, again and again."""
     if word in ranks:
         return [ranks[word]]
-    if len(word) > LONG_WORD:
-        return _merge_long(word, ranks)
-    pieces = [word[k:k + 1] for k in range(len(word))]
-    while len(pieces) > 1:
-        rank, k = min((ranks.get(a + b, len(ranks)), k) for k, (a, b) in enumerate(zip(pieces, pieces[1:])))
-        if rank == len(ranks):
-            break
-        pieces[k:k + 2] = [pieces[k] + pieces[k + 1]]
-    return [ranks[p] for p in pieces]
-
-
-def _merge_long(word: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """The same merges with the pairs in a heap, for words of any length."""
     size = len(word)
     end, before = list(range(1, size + 1)), list(range(-1, size - 1))
     pairs = [(ranks[word[k:k + 2]], k, k + 2) for k in range(size - 1) if word[k:k + 2] in ranks]
@@ -67,6 +56,66 @@ def _merge_long(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     return [ranks[word[k:end[k]]] for k in range(size) if alive[k]]
 
 
+class WordMerger:
+    """The merges of ``merge_word`` for many words at once.
+
+    Every step merges one pair in each word that still has one, so the number
+    of steps is that of the longest word.  Words over ``LONG_WORD`` bytes are
+    merged one by one.
+    """
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self.ranks = ranks
+        self.bytes = np.array([ranks[bytes([k])] for k in range(256)], dtype=np.int32)
+        pairs = {ranks[piece[:k]] << 32 | ranks[piece[k:]]: rank for piece, rank in ranks.items()
+                 for k in range(1, len(piece)) if piece[:k] in ranks and piece[k:] in ranks}
+        order = sorted(pairs)
+        self.pairs = np.array([*order, np.iinfo(np.int64).max])
+        self.merged = np.array([*map(pairs.get, order), NO_RANK], dtype=np.int32)
+
+    def __call__(self, words: list[bytes]) -> list[list[int]]:
+        """The ids of each word."""
+        ids = [[self.ranks[w]] if w in self.ranks else merge_word(w, self.ranks) if len(w) > LONG_WORD else None for w in words]
+        short = [k for k, found in enumerate(ids) if found is None]
+        for first in range(0, len(short), STEP_WORDS):
+            part = short[first:first + STEP_WORDS]
+            for k, found in zip(part, self._merge([words[k] for k in part])):
+                ids[k] = found
+        return ids
+
+    def _rank(self, ids: np.ndarray, word: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """Rank of the pairs that start at these places."""
+        after = np.minimum(at + 1, len(ids) - 1)
+        pair = ids[at].astype(np.int64) << 32 | ids[after]
+        found = np.searchsorted(self.pairs, pair)
+        return np.where((self.pairs[found] == pair) & (word[at] == word[after]) & (after > at), self.merged[found], NO_RANK)
+
+    def _merge(self, words: list[bytes]) -> list[list[int]]:
+        ids = self.bytes[np.frombuffer(b"".join(words), dtype=np.uint8)]
+        word = np.repeat(np.arange(len(words), dtype=np.int32), [len(w) for w in words])
+        rank = self._rank(ids, word, np.arange(len(ids)))
+        done = []
+        while len(ids):
+            starts = np.flatnonzero(np.diff(word, prepend=-1))
+            least = np.repeat(np.minimum.reduceat(rank, starts), np.diff(starts, append=len(word)))
+            left = least < NO_RANK
+            done.append((word[~left], ids[~left]))
+            ids, word, rank, least = ids[left], word[left], rank[left], least[left]
+            lowest = np.flatnonzero(rank == least)
+            at = lowest[np.diff(word[lowest], prepend=-1) > 0]
+            ids[at] = rank[at]
+            kept = np.ones(len(ids), dtype=bool)
+            kept[at + 1] = False
+            ids, word, rank = ids[kept], word[kept], rank[kept]
+            at = at - np.arange(len(at))
+            for changed in (at, at[at > 0] - 1):
+                rank[changed] = self._rank(ids, word, changed)
+        word, ids = (np.concatenate(column) for column in zip(*done))
+        flat = ids[np.argsort(word, kind="stable")].tolist()
+        ends = np.cumsum(np.bincount(word, minlength=len(words))).tolist()
+        return [flat[a:b] for a, b in zip([0, *ends], ends)]
+
+
 @lru_cache(maxsize=1)
 def _coder(rank_file: bytes) -> tuple[PieceIds, list[bytes]]:
     """The encoder of words and the bytes of every id, from lines of base64 text and rank."""
@@ -74,7 +123,8 @@ def _coder(rank_file: bytes) -> tuple[PieceIds, list[bytes]]:
     pieces = [b""] * (max(ranks.values()) + 1)
     for piece, rank in ranks.items():
         pieces[rank] = piece
-    return PieceIds(lambda words: [merge_word(w.encode(), ranks) for w in words]), pieces
+    merge = WordMerger(ranks)
+    return PieceIds(lambda words: merge([w.encode() for w in words])), pieces
 
 
 def encode(docs: DataFrame, rank_file: str) -> DataFrame:

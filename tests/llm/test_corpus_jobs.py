@@ -115,6 +115,10 @@ def test_merges_by_rank():
     ranks = {bytes([k]): k for k in range(256)} | {b"ab": 256, b"bc": 257, b"abc": 258, b"aa": 259}
     assert byte_bpe.merge_word(b"xabcb", ranks) == [120, 258, 98]
     assert byte_bpe.merge_word(b"a" * 101, ranks) == [259] * 50 + [97]
+    random.seed(7)
+    words = [bytes(random.choices(b"abcx", k=random.randrange(1, 70))) for _ in range(500)]
+    assert byte_bpe.WordMerger(ranks)(words) == [byte_bpe.merge_word(w, ranks) for w in words]
+    assert byte_bpe.WordMerger(ranks)([]) == []
 
 
 def test_repeated_passages_are_found(spark):
