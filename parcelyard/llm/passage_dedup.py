@@ -1,9 +1,10 @@
 """Passages that repeat across documents.
 
 Texts are cut into short paragraphs whose borders depend on the words alone,
-so a repeated passage gives the same paragraphs wherever it stands.  MinHash
-bands bring similar paragraphs together, their exact Jaccard similarity
-decides, and connected components say which copy stays.
+so a repeated passage gives the same paragraphs wherever it stands.  Equal
+paragraphs are counted as one.  MinHash bands bring similar ones together,
+their exact Jaccard similarity decides, and connected components say which
+copy stays.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelyard.llm.components import connected_components
@@ -32,37 +33,33 @@ def bands_for(similarity: float, recall: float = 0.99) -> int:
     return math.ceil(math.log(1 - recall) / math.log(1 - similarity))
 
 
-def paragraphs(texts: Texts, bands: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def paragraphs(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.ListArray]:
     """Paragraphs of at least ``LEAST_WORDS`` words.
 
     A paragraph starts at a word whose hash is the least within ``REACH``
-    words on either side.  Returns first and last word, text number and band
-    keys (one column per band) of each, and the hashes of all shingles.
+    words on either side.  Returns the text number, first word in that text,
+    number of words and sorted distinct 32-bit shingle hashes of each.
     """
     words = texts.words(lower=True)
     h = words.hashes
-    none = np.zeros(0, dtype=np.int64)
-    if len(h) < LEAST_WORDS:
-        return none, none, none, np.zeros((0, bands), dtype=np.uint64), h[:0]
-    padded = np.concatenate([np.full(REACH, ~np.uint64(0)), h, np.full(REACH, ~np.uint64(0))])
-    start = h == np.lib.stride_tricks.sliding_window_view(padded, 2 * REACH + 1).min(axis=1)
+    padded = np.concatenate([np.full(REACH, ~np.uint64(0)), h, np.full(REACH + 1, ~np.uint64(0))])
+    start = h == np.lib.stride_tricks.sliding_window_view(padded, 2 * REACH + 1).min(axis=1)[:len(h)]
     inner = words.bounds[:-1]
     start[inner[inner < len(h)]] = True
     first = np.flatnonzero(start)
-    last = np.append(first[1:], len(h))
+    count = np.diff(first, append=len(h))
+    first, count = first[count >= LEAST_WORDS], count[count >= LEAST_WORDS]
     text = np.searchsorted(words.bounds, first, side="right") - 1
-    rolled = np.zeros(len(h), dtype=np.uint64)
-    count = len(h) - SHINGLE + 1
+    rolled = np.zeros(max(0, len(h) - SHINGLE + 1), dtype=np.uint64)
     for k in range(SHINGLE):
-        rolled[:count] = rolled[:count] * np.uint64(0x9E3779B97F4A7C15) + h[k:k + count]
-    rolled = mix(rolled)
-    long = last - first >= LEAST_WORDS
-    first, last, text = first[long], last[long], text[long]
-    # Between the ends of a paragraph's shingles lie those that cross its border; they are left out.
-    cuts = np.column_stack([first, last - SHINGLE + 1]).ravel()
-    keys = np.column_stack([mix(np.minimum.reduceat(mix(rolled ^ np.uint64(k + 1)), cuts)[::2] + np.uint64(k)) for k in range(bands)]) if len(
-        first) else np.zeros((0, bands), dtype=np.uint64)
-    return first, last, text, keys, rolled
+        rolled = rolled * np.uint64(0x9E3779B97F4A7C15) + h[k:k + len(rolled)]
+    size = count - SHINGLE + 1
+    number = np.repeat(np.arange(len(first)), size)
+    place = np.arange(len(number)) + np.repeat(first - np.cumsum(size) + size, size)
+    distinct = np.unique(number.astype(np.uint64) << np.uint64(32) | mix(rolled[place]) >> np.uint64(32))
+    ends = np.cumsum(np.bincount((distinct >> np.uint64(32)).astype(np.int64), minlength=len(first)))
+    shingles = pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(distinct.astype(np.uint32).view(np.int32)))
+    return text, first - words.bounds[text], count, shingles
 
 
 def repeated_passages(docs: DataFrame, similarity: float = 0.8, least_words: int = 8) -> DataFrame:
@@ -71,54 +68,79 @@ def repeated_passages(docs: DataFrame, similarity: float = 0.8, least_words: int
     Needs ``doc_id`` and ``text``; other columns are ignored.  Returns one row
     per document with at least ``least_words`` repeated words: ``doc_id``,
     ``repeated_words``, ``removed_words`` and ``passages``, an array of
-    (first word, number of words, ``component``, ``kept``).  The copy in the
-    smallest ``doc_id`` is kept; the others are to be removed.
+    (first word, number of words, ``component``, ``kept``).  The first copy in
+    the smallest ``doc_id`` is kept; the others are to be removed.
 
     Null and empty texts have no passages, nor do rows with a null ``doc_id``.
     A passage that repeats within one document counts too.
     """
-    bands = bands_for(similarity)
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for begin, part in slices(batch["text"]):
+                text, first, count, shingles = paragraphs(part)
+                yield pa.RecordBatch.from_arrays([
+                    batch["doc_id"].take(pa.array(text + begin)), pa.array(first, pa.int32()), pa.array(count, pa.int32()), shingles],
+                    names=["doc_id", "first", "words", "shingles"])
+
     docs = docs.where("doc_id is not null and text is not null").select(
         F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    node = F.xxhash64("shingles").alias("node")
+    places = saved(docs.mapInArrow(cut, "doc_id bigint, first int, words int, shingles array<int>"), "places")
+    sets = places.select(node, "shingles")
+    groups = connected_components(_similar(sets, similarity))
+    copies = places.select("doc_id", node).groupBy("node").agg(F.count("*").alias("n"), F.min("doc_id").alias("doc"))
+    repeated = saved(copies.join(groups, "node", "left").where("n > 1 or component is not null").select(
+        "node", "doc", F.coalesce("component", "node").alias("component")), "repeated")
+    kept = repeated.groupBy("component").agg(F.min("doc").alias("keep"))
+    passages = places.select("doc_id", "first", "words", node).join(
+        repeated.join(kept, "component").select("node", "component", "keep"), "node")
+    # One shuffle by document serves both the order of its passages and their list.
+    earlier = F.row_number().over(Window.partitionBy("doc_id", "component").orderBy("first"))
+    passages = passages.repartition("doc_id").withColumn("kept", (F.col("doc_id") == F.col("keep")) & (earlier == 1))
+    return passages.groupBy("doc_id").agg(
+        F.sum("words").alias("repeated_words"), F.sum(F.when(F.col("kept"), 0).otherwise(F.col("words"))).alias("removed_words"),
+        F.array_sort(F.collect_list(F.struct("first", "words", "component", "kept"))).alias("passages")).where(F.col("repeated_words") >= least_words)
+
+
+def band_keys(shingles: pa.ListArray, bands: int) -> np.ndarray:
+    """MinHash keys of each set, one column per band."""
+    values = shingles.flatten().to_numpy().view(np.uint32).astype(np.uint64)
+    starts = np.cumsum(np.append(0, shingles.value_lengths().to_numpy()[:-1]))
+    return np.column_stack([mix(np.minimum.reduceat(mix(values ^ np.uint64((k + 1) << 32)), starts) + np.uint64(k)) for k in range(bands)])
+
+
+def _similar(sets: DataFrame, similarity: float) -> DataFrame:
+    """Links ``u``, ``v`` between different paragraphs of at least this Jaccard similarity.
+
+    ``sets`` has a ``node`` for each distinct array ``shingles``, none empty.
+    One paragraph stands for each band key, and the others are compared with it alone.
+    """
+    bands = bands_for(similarity)
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, part in slices(batch["text"]):
-                found, counts = np.unique(paragraphs(part, bands)[3].ravel(), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(counts)], names=["key", "n"])
+            if len(batch):
+                found = band_keys(batch["shingles"], bands).ravel().view(np.int64)
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(found), batch["node"].take(pa.array(np.repeat(np.arange(len(batch)), bands)))], names=["key", "node"])
 
-    shared = docs.mapInArrow(keys, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n")).where("n > 1")
-    # Only a first sieve: what passes it by chance finds no partner below.
-    marked = slot_bits(shared.select(F.col("key").bitwiseAND(SLOTS - 1).alias("slot")), "slot", SLOTS, hashed=False)
+    heads = saved(sets.mapInArrow(keys, "key bigint, node bigint").groupBy("key").agg(
+        F.min("node").alias("v"), F.max("node").alias("most")).where("v <> most").select("key", "v"), "heads")
+    # Only a sieve before the shuffle: what passes it by chance finds no head below.
+    marked = slot_bits(heads.select(F.col("key").bitwiseAND(SLOTS - 1).alias("slot")), "slot", SLOTS, hashed=False)
 
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = np.unpackbits(marked).astype(bool)
         for batch in batches:
-            for begin, part in slices(batch["text"]):
-                first, last, text, found, shingles = paragraphs(part, bands)
-                base = part.words(lower=True).bounds[text]
-                passed = bits[(found & np.uint64(SLOTS - 1)).astype(np.int64)]
-                chosen = np.flatnonzero(passed.any(axis=1))
-                ids = batch["doc_id"].slice(begin, len(part)).take(pa.array(text[chosen]))
+            if len(batch):
+                found = band_keys(batch["shingles"], bands)
+                row, band = np.nonzero(bits[(found & np.uint64(SLOTS - 1)).astype(np.int64)])
+                at = pa.array(row)
                 yield pa.RecordBatch.from_arrays([
-                    ids, pa.array(first[chosen] - base[chosen], pa.int64()), pa.array(last[chosen] - first[chosen], pa.int64()),
-                    pa.array([found[k][passed[k]].view(np.int64) for k in chosen], pa.list_(pa.int64())),
-                    pa.array([np.unique(shingles[first[k]:last[k] - SHINGLE + 1]).view(np.int64) for k in chosen], pa.list_(pa.int64()))],
-                    names=["doc_id", "first", "words", "keys", "shingles"])
-
-    schema = "doc_id bigint, first bigint, words bigint, keys array<bigint>, shingles array<bigint>"
-    found = saved(docs.mapInArrow(rows, schema).withColumn("node", F.xxhash64("doc_id", "first")), "paragraphs")
-    keyed = found.select("node", "shingles", F.explode("keys").alias("key"))
-    # One paragraph stands for each key; the others are compared with it alone.
-    heads = keyed.groupBy("key").agg(F.count("*").alias("n"), F.min("node").alias("head")).where("n > 1")
-    heads = heads.join(found.select(F.col("node").alias("head"), F.col("shingles").alias("head_shingles")), "head").select("key", "head", "head_shingles")
-    both = F.size(F.array_intersect("shingles", "head_shingles"))
-    links = keyed.join(heads, "key").where("node <> head").where(
-        both >= similarity * (F.size("shingles") + F.size("head_shingles") - both)).select(F.col("node").alias("u"), F.col("head").alias("v"))
-    groups = connected_components(links)
-    members = saved(found.select("node", "doc_id", "first", "words").join(groups, "node"), "members")
-    kept = members.groupBy("component").agg(F.min(F.struct("doc_id", "first")).alias("keep"))
-    passages = members.join(kept, "component").withColumn("kept", F.struct("doc_id", "first") == F.col("keep"))
-    return passages.groupBy("doc_id").agg(
-        F.sum("words").alias("repeated_words"), F.sum(F.when(F.col("kept"), 0).otherwise(F.col("words"))).alias("removed_words"),
-        F.array_sort(F.collect_list(F.struct("first", "words", "component", "kept"))).alias("passages")).where(F.col("repeated_words") >= least_words)
+                    pa.array(found[row, band].view(np.int64)), batch["node"].take(at), batch["shingles"].take(at)], names=["key", "node", "shingles"])
+
+    keyed = saved(sets.mapInArrow(shared, "key bigint, node bigint, shingles array<int>").distinct(), "keyed")
+    heads = heads.join(keyed.select("key", F.col("node").alias("v"), F.col("shingles").alias("head")), ["key", "v"])
+    both = F.size(F.array_intersect("shingles", "head"))
+    return keyed.join(heads, "key").where("node <> v").where(
+        both >= similarity * (F.size("shingles") + F.size("head") - both)).select(F.col("node").alias("u"), "v")

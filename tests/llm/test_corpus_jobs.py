@@ -132,6 +132,10 @@ def test_repeated_passages_are_found(spark):
     found = passage_dedup.repeated_passages(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
     assert {r.doc_id for r in found} == {50, 51}
     assert {r.doc_id: r.removed_words > 0 for r in found} == {50: False, 51: True}
+    twice = spark.createDataFrame([(1, passage + " " + words(30) + " " + passage), (2, " ")], "doc_id bigint, text string")
+    found = passage_dedup.repeated_passages(twice).collect()
+    assert [r.doc_id for r in found] == [1] and 2 * found[0].removed_words == found[0].repeated_words
+    assert passage_dedup.repeated_passages(twice.where("doc_id = 2")).count() == 0
 
 
 def test_quality_of_held_out_texts(spark):
