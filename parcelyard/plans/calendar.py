@@ -204,16 +204,18 @@ def calendar_overlap(holidays: DataFrame, campaigns: DataFrame) -> DataFrame:
 
 
 def calendar_risk_by_day(holiday_calendar: DataFrame, event_calendar: DataFrame) -> DataFrame:
-    """Effective calendar tier per date (event tier overrides holiday tier) and its bonus."""
+    """Effective calendar tier per date (event tier overrides holiday tier) and its bonus.
+
+    Of several holidays on a date the lowest-numbered tier counts.
+    """
     hol = (holiday_calendar.where(F.col("holiday_impact_tier").isNotNull())
            .groupBy(F.col("holiday_date").alias("calendar_date"))
-           .agg(F.max(F.struct(tier_risk_bonus("holiday_impact_tier").alias("b"),
-                               F.col("holiday_impact_tier").alias("t"))).alias("h")))
+           .agg(F.min("holiday_impact_tier").alias("holiday_tier")))
     ev = (event_calendar.where(F.col("commercial_event_tier").isNotNull())
           .groupBy(F.col("event_date").alias("calendar_date"))
           .agg(F.max(F.struct(tier_risk_bonus("commercial_event_tier").alias("b"),
                               F.col("commercial_event_tier").alias("t"))).alias("e")))
     both = hol.join(ev, "calendar_date", "full")
-    tier = F.coalesce("e.t", "h.t")
+    tier = F.coalesce("e.t", "holiday_tier")
     return both.select("calendar_date", tier.alias("effective_tier"),
                        tier_risk_bonus(tier).alias("calendar_bonus"))

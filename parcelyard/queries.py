@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from parcelyard.operators import staging
 from parcelyard.plans import calendar as calplan
 from parcelyard.plans import dimensions as dims
-from parcelyard.plans import facts, reports
+from parcelyard.plans import capacity, facts, reports
 from parcelyard.plans.warehouse import Warehouse
 from parcelyard.session import new_run_folder
 from parcelyard.sources import payloads
@@ -257,6 +257,22 @@ def worst_first_attempt(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.worst_first_attempt(wh.fact_delivery_attempts, wh.dim_zone, wh.dim_weather)
 
 
+def breach_rate_by_weekday(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Late-delivery rate per purchase weekday and hour."""
+    return capacity.breach_rate_by_weekday(_lazy(spark, source_dir).orders)
+
+
+def driver_out_of_zone_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of each driver's monthly attempts outside the home zone."""
+    return capacity.driver_out_of_zone_share(_lazy(spark, source_dir).enriched_attempts)
+
+
+def first_attempt_by_calendar_tier(spark: SparkSession, source_dir: str) -> DataFrame:
+    """First-attempt success per calendar tier and weather severity."""
+    wh = _lazy(spark, source_dir)
+    return capacity.first_attempt_by_calendar_tier(wh.enriched_attempts, wh.calendar_risk)
+
+
 def worst_drivers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Drivers with the lowest success rate among those with a real workload."""
     return reports.worst_drivers(_lazy(spark, source_dir).fact_driver_daily)
