@@ -1,10 +1,13 @@
 """Passages that repeat across documents.
 
-Texts are cut into short paragraphs whose borders depend on the words alone,
-so a repeated passage gives the same paragraphs wherever it stands.  Equal
-paragraphs are counted as one.  MinHash bands bring similar ones together,
-their exact Jaccard similarity decides, and connected components say which
-copy stays.
+Two kinds of passages are looked for.  Lines of a text are compared as a whole,
+and those with similar shingles are copies of each other.  Besides, every run
+of ``RUN`` words that occurs twice counts, wherever it stands in its line, so
+longer copies are found from their first word to their last.
+
+Runs are compared by the hash of all their words.  Only runs whose least
+``SEED``-word shingle occurs twice can be equal, and the others are never
+shuffled.
 """
 
 from __future__ import annotations
@@ -14,16 +17,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelyard.llm.components import connected_components
 from parcelyard.llm.golomb import slot_bits
 from parcelyard.llm.tables import saved
-from parcelyard.llm.textarrays import Texts, mix, slices
+from parcelyard.llm.textarrays import Texts, Words, hash_spans, mix, slices
 
-REACH = 5
 LEAST_WORDS = 8
+RUN = 25
+SEED = 8
 SHINGLE = 5
 SLOTS = 1 << 25
 
@@ -33,33 +38,45 @@ def bands_for(similarity: float, recall: float = 0.99) -> int:
     return math.ceil(math.log(1 - recall) / math.log(1 - similarity))
 
 
-def paragraphs(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.ListArray]:
-    """Paragraphs of at least ``LEAST_WORDS`` words.
+def lines(texts: Texts, words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """First word and number of words of each line with at least ``LEAST_WORDS``."""
+    breaks = np.flatnonzero((texts.code >= 10) & (texts.code <= 13))
+    start = np.diff(np.searchsorted(breaks, words.starts), prepend=-1) != 0
+    inner = words.bounds[:-1]
+    start[inner[inner < len(start)]] = True
+    first = np.flatnonzero(start)
+    count = np.diff(first, append=len(start))
+    return first[count >= LEAST_WORDS], count[count >= LEAST_WORDS]
+
+
+def _least(x: np.ndarray, width: int) -> np.ndarray:
+    """Least value of every ``width`` neighbours; ``x`` has at least that many."""
+    reach = 1
+    while 2 * reach <= width:
+        x = np.minimum(x[:-reach], x[reach:])
+        reach *= 2
+    return np.minimum(x[:len(x) - width + reach], x[width - reach:])
 
-    A paragraph starts at a word whose hash is the least within ``REACH``
-    words on either side.  Returns the text number, first word in that text,
-    number of words and sorted distinct 32-bit shingle hashes of each.
+
+def runs(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First words of all ``RUN``-word runs within a text, the least shingle of each, and all such shingles.
+
+    A shingle comes once for each place where it is the least of a run, so
+    two equal runs always give theirs twice.
     """
-    words = texts.words(lower=True)
     h = words.hashes
-    padded = np.concatenate([np.full(REACH, ~np.uint64(0)), h, np.full(REACH + 1, ~np.uint64(0))])
-    start = h == np.lib.stride_tricks.sliding_window_view(padded, 2 * REACH + 1).min(axis=1)[:len(h)]
-    inner = words.bounds[:-1]
-    start[inner[inner < len(h)]] = True
-    first = np.flatnonzero(start)
-    count = np.diff(first, append=len(h))
-    first, count = first[count >= LEAST_WORDS], count[count >= LEAST_WORDS]
-    text = np.searchsorted(words.bounds, first, side="right") - 1
-    rolled = np.zeros(max(0, len(h) - SHINGLE + 1), dtype=np.uint64)
-    for k in range(SHINGLE):
-        rolled = rolled * np.uint64(0x9E3779B97F4A7C15) + h[k:k + len(rolled)]
-    size = count - SHINGLE + 1
-    number = np.repeat(np.arange(len(first)), size)
-    place = np.arange(len(number)) + np.repeat(first - np.cumsum(size) + size, size)
-    distinct = np.unique(number.astype(np.uint64) << np.uint64(32) | mix(rolled[place]) >> np.uint64(32))
-    ends = np.cumsum(np.bincount((distinct >> np.uint64(32)).astype(np.int64), minlength=len(first)))
-    shingles = pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(distinct.astype(np.uint32).view(np.int32)))
-    return text, first - words.bounds[text], count, shingles
+    if len(h) < RUN:
+        return np.zeros(0, np.int64), h[:0], h[:0]
+    at = np.arange(len(h) - SEED + 1)
+    shingles = hash_spans(h, at, at + SEED)
+    width = RUN - SEED + 1
+    least = _least(shingles, width)
+    text = np.repeat(np.arange(len(words.bounds) - 1), np.diff(words.bounds))
+    inside = text[:len(least)] == text[RUN - 1:]
+    edge = np.zeros(width - 1, dtype=np.uint64)
+    highest = ~_least(~np.concatenate([edge, np.where(inside, least, np.uint64(0)), edge]), width)
+    first = np.flatnonzero(inside)
+    return first, least[first], shingles[shingles == highest]
 
 
 def repeated_passages(docs: DataFrame, similarity: float = 0.8, least_words: int = 8) -> DataFrame:
@@ -68,38 +85,133 @@ def repeated_passages(docs: DataFrame, similarity: float = 0.8, least_words: int
     Needs ``doc_id`` and ``text``; other columns are ignored.  Returns one row
     per document with at least ``least_words`` repeated words: ``doc_id``,
     ``repeated_words``, ``removed_words`` and ``passages``, an array of
-    (first word, number of words, ``component``, ``kept``).  The first copy in
-    the smallest ``doc_id`` is kept; the others are to be removed.
+    (first word, number of words, ``component``, ``kept``) without overlaps.
+    The first copy in the smallest ``doc_id`` is kept; the others are to be
+    removed.  Where a line and a run overlap, the line decides.
 
     Null and empty texts have no passages, nor do rows with a null ``doc_id``.
-    A passage that repeats within one document counts too.
+    A passage that repeats within one document counts too, and rows that
+    repeat a ``doc_id`` are documents of their own.
     """
+    docs = docs.where("doc_id is not null and text is not null").select(
+        F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    places = saved(_places(docs), "places")
+    groups = connected_components(_similar(_line_sets(docs), similarity))
+    # A run is equal to its copies, so only lines have other nodes in their component.
+    places = places.join(groups.withColumn("line", F.lit(True)), ["node", "line"], "left").withColumn("component", F.coalesce("component", "node"))
+    place = F.struct("doc_id", "row", "first")
+    copies = places.groupBy("line", "component").agg(F.count("*").alias("n"), F.min(place).alias("keep")).where("n > 1").drop("n")
+    repeated = saved(places.join(copies, ["line", "component"]).select(
+        "line", "row", "doc_id", "first", "words", "component", "keep"), "repeated")
+    whole = repeated.where("line").select("row", "doc_id", "first", "words", "component", (place == F.col("keep")).alias("kept"), "line")
+    found = whole.unionByName(_joined_runs(repeated.where("not line")).withColumn("line", F.lit(False)))
+    passages = found.groupBy("row", "doc_id").agg(F.collect_list(F.struct("first", "words", "component", "kept", "line")).alias("found"))
+    return passages.select("doc_id", "found").mapInArrow(
+        _without_overlaps, "doc_id bigint, repeated_words bigint, removed_words bigint, "
+        "passages array<struct<first:int,words:int,component:bigint,kept:boolean>>").where(F.col("repeated_words") >= least_words)
+
+
+def _places(docs: DataFrame) -> DataFrame:
+    """All lines, and the runs that may occur twice, with a hash ``node`` of their words.
+
+    ``row`` numbers the documents; it holds only for the table this is written to.
+    """
+    def seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, part in slices(batch["text"]):
+                yield pa.RecordBatch.from_arrays([pa.array(runs(part.words(lower=True))[2].view(np.int64))], names=["seed"])
+
+    twice = docs.select("text").mapInArrow(seeds, "seed bigint").groupBy("seed").count().where("count > 1")
+    # Only a sieve before the shuffle: runs that pass it by chance find no copy later.
+    marked = slot_bits(twice.select(F.col("seed").bitwiseAND(SLOTS - 1).alias("slot")), "slot", SLOTS, hashed=False)
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits = np.unpackbits(marked).astype(bool)
+        done = TaskContext.get().partitionId() << 33
         for batch in batches:
             for begin, part in slices(batch["text"]):
-                text, first, count, shingles = paragraphs(part)
+                words = part.words(lower=True)
+                line, count = lines(part, words)
+                run, least, _ = runs(words)
+                run = run[bits[(least & np.uint64(SLOTS - 1)).astype(np.int64)]]
+                first, count = np.concatenate([line, run]), np.concatenate([count, np.full(len(run), RUN)])
+                text = np.searchsorted(words.bounds, first, side="right") - 1
                 yield pa.RecordBatch.from_arrays([
-                    batch["doc_id"].take(pa.array(text + begin)), pa.array(first, pa.int32()), pa.array(count, pa.int32()), shingles],
-                    names=["doc_id", "first", "words", "shingles"])
+                    pa.array(np.arange(len(first)) < len(line)), pa.array(text + begin + done), batch["doc_id"].take(pa.array(text + begin)),
+                    pa.array(first - words.bounds[text], pa.int32()), pa.array(count, pa.int32()),
+                    pa.array(hash_spans(words.hashes, first, first + count).view(np.int64))],
+                    names=["line", "row", "doc_id", "first", "words", "node"])
+            done += len(batch)
 
-    docs = docs.where("doc_id is not null and text is not null").select(
-        F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    node = F.xxhash64("shingles").alias("node")
-    places = saved(docs.mapInArrow(cut, "doc_id bigint, first int, words int, shingles array<int>"), "places")
-    sets = places.select(node, "shingles")
-    groups = connected_components(_similar(sets, similarity))
-    copies = places.select("doc_id", node).groupBy("node").agg(F.count("*").alias("n"), F.min("doc_id").alias("doc"))
-    repeated = saved(copies.join(groups, "node", "left").where("n > 1 or component is not null").select(
-        "node", "doc", F.coalesce("component", "node").alias("component")), "repeated")
-    kept = repeated.groupBy("component").agg(F.min("doc").alias("keep"))
-    passages = places.select("doc_id", "first", "words", node).join(
-        repeated.join(kept, "component").select("node", "component", "keep"), "node")
-    # One shuffle by document serves both the order of its passages and their list.
-    earlier = F.row_number().over(Window.partitionBy("doc_id", "component").orderBy("first"))
-    passages = passages.repartition("doc_id").withColumn("kept", (F.col("doc_id") == F.col("keep")) & (earlier == 1))
-    return passages.groupBy("doc_id").agg(
-        F.sum("words").alias("repeated_words"), F.sum(F.when(F.col("kept"), 0).otherwise(F.col("words"))).alias("removed_words"),
-        F.array_sort(F.collect_list(F.struct("first", "words", "component", "kept"))).alias("passages")).where(F.col("repeated_words") >= least_words)
+    return docs.mapInArrow(cut, "line boolean, row bigint, doc_id bigint, first int, words int, node bigint")
+
+
+def _joined_runs(copies: DataFrame) -> DataFrame:
+    """Neighbouring runs joined where their kept copies are neighbours too.
+
+    Kept runs that join into one passage give it, and all copies of its
+    parts, one ``component``.
+    """
+    shift = F.col("keep.first") - F.col("first")
+    alike = Window.partitionBy("row", "keep.row", shift).orderBy("first")
+    step = F.struct(F.col("keep.row").alias("row"), shift.alias("shift"), (F.col("first") - F.row_number().over(alike)).alias("gap"))
+    passages = saved(copies.withColumn("step", step).groupBy("row", "doc_id", "step").agg(
+        F.min("first").alias("first"), (F.max("first") + F.max("words") - F.min("first")).alias("words"),
+        F.min_by("component", "first").alias("component")), "joined_runs")
+    passages = passages.withColumn("from", F.col("first") + F.col("step.shift")).withColumn("source", F.col("step.row"))
+    kept = (F.col("source") == F.col("row")) & (F.col("from") == F.col("first"))
+    sources = passages.where(kept).select(
+        "source", F.col("first").alias("low"), (F.col("first") + F.col("words")).alias("high"), F.col("component").alias("whole"))
+    return passages.withColumn("kept", kept).join(sources, "source").where("from >= low and from + words <= high").select(
+        "row", "doc_id", "first", "words", F.col("whole").alias("component"), "kept")
+
+
+def _without_overlaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Give each word to one passage: to a line first, then to a copy to remove, then to one that is kept."""
+    for batch in batches:
+        found = batch["found"].flatten()
+        first, words, component, kept, line = (found.field(k).to_numpy(zero_copy_only=False) for k in range(5))
+        doc = np.repeat(np.arange(len(batch)), batch["found"].value_lengths().to_numpy())
+        size = np.zeros(len(batch), dtype=np.int64)
+        np.maximum.at(size, doc, first + words)
+        begin = np.cumsum(size + 1) - size - 1  # a free word between documents
+        owner = np.full(int((size + 1).sum()), -1)
+        low = begin[doc] + first
+        for k in np.lexsort((~kept, line)).tolist():
+            owner[low[k]:low[k] + words[k]] = k
+        at = np.flatnonzero(np.diff(owner, prepend=-1))
+        count = np.diff(at, append=len(owner))
+        at, count = at[owner[at] >= 0], count[owner[at] >= 0]
+        which = owner[at]
+        ends = np.cumsum(np.bincount(doc[which], minlength=len(batch)))
+        total, removed = (np.bincount(doc[which], x, len(batch)).astype(np.int64) for x in (count, np.where(kept[which], 0, count)))
+        passages = pa.StructArray.from_arrays([
+            pa.array(at - begin[doc[which]], pa.int32()), pa.array(count, pa.int32()), pa.array(component[which]), pa.array(kept[which])],
+            names=["first", "words", "component", "kept"])
+        yield pa.RecordBatch.from_arrays([
+            batch["doc_id"], pa.array(total), pa.array(removed), pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), passages)],
+            names=["doc_id", "repeated_words", "removed_words", "passages"])
+
+
+def _line_sets(docs: DataFrame) -> DataFrame:
+    """``node`` and the sorted distinct 32-bit shingle hashes of each different line."""
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, part in slices(batch["text"]):
+                words = part.words(lower=True)
+                first, count = lines(part, words)
+                size = count - SHINGLE + 1
+                number = np.repeat(np.arange(len(first)), size)
+                place = np.arange(len(number)) + np.repeat(first - np.cumsum(size) + size, size)
+                hashes = hash_spans(words.hashes, place, place + SHINGLE)
+                distinct = np.unique(number.astype(np.uint64) << np.uint64(32) | hashes >> np.uint64(32))
+                ends = np.cumsum(np.bincount((distinct >> np.uint64(32)).astype(np.int64), minlength=len(first)))
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(hash_spans(words.hashes, first, first + count).view(np.int64)),
+                    pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(distinct.astype(np.uint32).view(np.int32)))],
+                    names=["node", "shingles"])
+
+    return docs.select("text").mapInArrow(cut, "node bigint, shingles array<int>")
 
 
 def band_keys(shingles: pa.ListArray, bands: int) -> np.ndarray:
@@ -110,10 +222,10 @@ def band_keys(shingles: pa.ListArray, bands: int) -> np.ndarray:
 
 
 def _similar(sets: DataFrame, similarity: float) -> DataFrame:
-    """Links ``u``, ``v`` between different paragraphs of at least this Jaccard similarity.
+    """Links ``u``, ``v`` between different lines of at least this Jaccard similarity.
 
     ``sets`` has a ``node`` for each distinct array ``shingles``, none empty.
-    One paragraph stands for each band key, and the others are compared with it alone.
+    One line stands for each band key, and the others are compared with it alone.
     """
     bands = bands_for(similarity)
 

@@ -138,6 +138,28 @@ def test_repeated_passages_are_found(spark):
     assert passage_dedup.repeated_passages(twice.where("doc_id = 2")).count() == 0
 
 
+def test_passages_are_found_from_first_word_to_last(spark):
+    """Passages inside longer lines, whole and with a changed word, and short ones that are lines."""
+    random.seed(8)
+
+    def words(n):
+        return [f"w{random.randrange(10**7)}" for _ in range(n)]
+
+    rows, want = [], {}
+    for k in range(0, 400, 2):
+        passage, before = words(51 + k % 10), 9 + k % 7
+        changed = passage[:25] + (["changed"] if k % 4 else passage[25:26]) + passage[26:]
+        rows += [(k, " ".join(words(before) + passage + words(12))), (k + 1, " ".join(words(3) + changed + words(20)))]
+        same = [j for j, (a, b) in enumerate(zip(passage, changed)) if a == b]
+        want[k], want[k + 1] = {before + j for j in same}, {3 + j for j in same}
+    line = " ".join(words(9))
+    rows += [(900, " ".join(words(30)) + "\n" + line), (901, line + "\n" + " ".join(words(30)))]
+    want |= {900: set(range(30, 39)), 901: set(range(9))}
+    found = passage_dedup.repeated_passages(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {r.doc_id: {j for p in r.passages for j in range(p.first, p.first + p.words)} for r in found} == want
+    assert all(r.repeated_words == len(want[r.doc_id]) and r.removed_words == r.doc_id % 2 * r.repeated_words for r in found)
+
+
 def test_quality_of_held_out_texts(spark):
     random.seed(6)
 
