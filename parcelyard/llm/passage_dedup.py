@@ -1,9 +1,9 @@
 """Passages that repeat across documents.
 
 Two kinds of passages are looked for.  Lines of a text are compared as a whole,
-and those with similar shingles are copies of each other.  Besides, every run
-of ``RUN`` words that occurs twice counts, wherever it stands in its line, so
-longer copies are found from their first word to their last.
+and an exact search finds all whose shingles are similar.  Besides, every run of
+``RUN`` words that occurs twice counts, wherever it stands in its line, so longer
+copies are found from their first word to their last.
 
 Runs are compared by the hash of all their words.  Only runs whose least
 ``SEED``-word shingle occurs twice can be equal, and the others are never
@@ -12,7 +12,6 @@ shuffled.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,10 +20,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from parcelyard.llm.components import connected_components
 from parcelyard.llm.golomb import slot_bits
+from parcelyard.llm.ngram_join import similar_texts
 from parcelyard.llm.tables import saved
-from parcelyard.llm.textarrays import Texts, Words, hash_spans, mix, slices
+from parcelyard.llm.textarrays import Texts, Words, hash_spans, slices
 
 LEAST_WORDS = 8
 RUN = 25
@@ -33,11 +32,6 @@ SHINGLE = 5
 SLOTS = 1 << 25
 
 
-def bands_for(similarity: float, recall: float = 0.99) -> int:
-    """Fewest one-row bands in which pairs of this similarity collide with this chance."""
-    return math.ceil(math.log(1 - recall) / math.log(1 - similarity))
-
-
 def lines(texts: Texts, words: Words) -> tuple[np.ndarray, np.ndarray]:
     """First word and number of words of each line with at least ``LEAST_WORDS``."""
     breaks = np.flatnonzero((texts.code >= 10) & (texts.code <= 13))
@@ -96,7 +90,8 @@ def repeated_passages(docs: DataFrame, similarity: float = 0.8, least_words: int
     docs = docs.where("doc_id is not null and text is not null").select(
         F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
     places = saved(_places(docs), "places")
-    groups = connected_components(_similar(_line_sets(docs), similarity))
+    groups = similar_texts(_line_texts(docs), SHINGLE, round(100 * similarity)).where("component_id <> doc_id").select(
+        F.col("doc_id").alias("node"), F.col("component_id").alias("component")).distinct()
     # A run is equal to its copies, so only lines have other nodes in their component.
     places = places.join(groups.withColumn("line", F.lit(True)), ["node", "line"], "left").withColumn("component", F.coalesce("component", "node"))
     place = F.struct("doc_id", "row", "first")
@@ -193,66 +188,16 @@ def _without_overlaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
             names=["doc_id", "repeated_words", "removed_words", "passages"])
 
 
-def _line_sets(docs: DataFrame) -> DataFrame:
-    """``node`` and the sorted distinct 32-bit shingle hashes of each different line."""
+def _line_texts(docs: DataFrame) -> DataFrame:
+    """All lines as texts of their own, with their ``node`` as ``doc_id``."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, part in slices(batch["text"]):
                 words = part.words(lower=True)
                 first, count = lines(part, words)
-                size = count - SHINGLE + 1
-                number = np.repeat(np.arange(len(first)), size)
-                place = np.arange(len(number)) + np.repeat(first - np.cumsum(size) + size, size)
-                hashes = hash_spans(words.hashes, place, place + SHINGLE)
-                distinct = np.unique(number.astype(np.uint64) << np.uint64(32) | hashes >> np.uint64(32))
-                ends = np.cumsum(np.bincount((distinct >> np.uint64(32)).astype(np.int64), minlength=len(first)))
+                spans = zip(words.starts[first].tolist(), words.ends[first + count - 1].tolist())
                 yield pa.RecordBatch.from_arrays([
                     pa.array(hash_spans(words.hashes, first, first + count).view(np.int64)),
-                    pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(distinct.astype(np.uint32).view(np.int32)))],
-                    names=["node", "shingles"])
-
-    return docs.select("text").mapInArrow(cut, "node bigint, shingles array<int>")
-
-
-def band_keys(shingles: pa.ListArray, bands: int) -> np.ndarray:
-    """MinHash keys of each set, one column per band."""
-    values = shingles.flatten().to_numpy().view(np.uint32).astype(np.uint64)
-    starts = np.cumsum(np.append(0, shingles.value_lengths().to_numpy()[:-1]))
-    return np.column_stack([mix(np.minimum.reduceat(mix(values ^ np.uint64((k + 1) << 32)), starts) + np.uint64(k)) for k in range(bands)])
-
-
-def _similar(sets: DataFrame, similarity: float) -> DataFrame:
-    """Links ``u``, ``v`` between different lines of at least this Jaccard similarity.
-
-    ``sets`` has a ``node`` for each distinct array ``shingles``, none empty.
-    One line stands for each band key, and the others are compared with it alone.
-    """
-    bands = bands_for(similarity)
-
-    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if len(batch):
-                found = band_keys(batch["shingles"], bands).ravel().view(np.int64)
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(found), batch["node"].take(pa.array(np.repeat(np.arange(len(batch)), bands)))], names=["key", "node"])
-
-    heads = saved(sets.mapInArrow(keys, "key bigint, node bigint").groupBy("key").agg(
-        F.min("node").alias("v"), F.max("node").alias("most")).where("v <> most").select("key", "v"), "heads")
-    # Only a sieve before the shuffle: what passes it by chance finds no head below.
-    marked = slot_bits(heads.select(F.col("key").bitwiseAND(SLOTS - 1).alias("slot")), "slot", SLOTS, hashed=False)
-
-    def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = np.unpackbits(marked).astype(bool)
-        for batch in batches:
-            if len(batch):
-                found = band_keys(batch["shingles"], bands)
-                row, band = np.nonzero(bits[(found & np.uint64(SLOTS - 1)).astype(np.int64)])
-                at = pa.array(row)
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(found[row, band].view(np.int64)), batch["node"].take(at), batch["shingles"].take(at)], names=["key", "node", "shingles"])
+                    pa.array([part.text[a:b] for a, b in spans], pa.string())], names=["doc_id", "text"])
 
-    keyed = saved(sets.mapInArrow(shared, "key bigint, node bigint, shingles array<int>").distinct(), "keyed")
-    heads = heads.join(keyed.select("key", F.col("node").alias("v"), F.col("shingles").alias("head")), ["key", "v"])
-    both = F.size(F.array_intersect("shingles", "head"))
-    return keyed.join(heads, "key").where("node <> v").where(
-        both >= similarity * (F.size("shingles") + F.size("head") - both)).select(F.col("node").alias("u"), "v")
+    return docs.select("text").mapInArrow(cut, "doc_id bigint, text string")

@@ -160,6 +160,21 @@ def test_passages_are_found_from_first_word_to_last(spark):
     assert all(r.repeated_words == len(want[r.doc_id]) and r.removed_words == r.doc_id % 2 * r.repeated_words for r in found)
 
 
+def test_near_copies_with_a_frequent_phrase_are_all_found(spark):
+    random.seed(9)
+
+    def words(n):
+        return [f"w{random.randrange(10**7)}" for _ in range(n)]
+
+    phrase, rows = words(20), []
+    for k in range(0, 300, 2):
+        line = phrase + words(29)  # one changed word in the middle leaves 40 of 50 shingles in common
+        rows += [(k, " ".join(line)), (k + 1, " ".join(line[:24] + words(1) + line[25:]))]
+    rows += [(k, " ".join(phrase + words(29))) for k in range(1000, 1100)]
+    found = passage_dedup.repeated_passages(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {(r.doc_id, r.repeated_words, r.removed_words) for r in found} == {(k, 49, k % 2 * 49) for k in range(300)}
+
+
 def test_quality_of_held_out_texts(spark):
     random.seed(6)
 
