@@ -106,6 +106,13 @@ def find_copies(docs: DataFrame) -> DataFrame:
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that ``find_copies`` keeps, with all their columns."""
-    dropped = find_copies(docs).where("not kept").select(F.col("doc_id").alias("_dropped")).distinct()
-    return docs.join(dropped, docs["doc_id"].eqNullSafe(dropped["_dropped"]), "left_anti")
+    """One row of each group of equal texts, with all its columns.
+
+    The largest ``doc_id`` stays, as in ``find_copies``.  Rows are told apart
+    by a number of their own, so ids may repeat or be null.
+    """
+    rows = saved(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    groups = find_copies(rows.select(F.col("_row").alias("doc_id"), "text")).where("group_size > 1")
+    copies = saved(groups.select(F.col("doc_id").alias("_row"), "keep_id").join(rows.select("_row", "doc_id"), "_row"), "copies")
+    kept = copies.groupBy("keep_id").agg(F.max(F.struct("doc_id", "_row")).alias("best")).select(F.col("best._row").alias("_row"))
+    return rows.join(copies.join(kept, "_row", "left_anti"), "_row", "left_anti").drop("_row")

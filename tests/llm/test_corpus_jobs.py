@@ -41,6 +41,12 @@ def test_exact_copies(docs):
     assert exact_dedup.drop_copies(docs).columns == docs.columns
 
 
+def test_copies_are_dropped_row_by_row(spark):
+    rows = [(1, "a"), (None, "A"), (None, "b"), (2, "c"), (3, "c"), (2, "d"), (4, "e"), (4, "e"), (None, "f"), (None, "f"), (5, None)]
+    kept = exact_dedup.drop_copies(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert Counter(map(tuple, kept)) == Counter([(1, "a"), (None, "b"), (3, "c"), (2, "d"), (4, "e"), (None, "f"), (5, None)])
+
+
 def test_curve_visits_neighbours_and_shards_are_even(spark, docs):
     from pyspark.sql import functions as F
     cells = spark.range(64).select(*[F.shiftright("id", 2 * k).bitwiseAND(3).alias(f"c{k}") for k in range(3)])
