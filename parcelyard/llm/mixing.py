@@ -75,10 +75,12 @@ class Mixture:
 
     def __init__(self, docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = SHARE, most: float = MOST,
                  block_words: int = BLOCK_WORDS, shard_slots: int = SHARD_SLOTS, seed: int = SEED):
-        self.docs = docs
+        self.columns = docs.columns
+        # Ids may repeat or be null, so a number of its own leads from each piece back to its row.
+        self.docs = docs = saved(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
         self.block_words, self.shard_slots, self.seed = block_words, shard_slots, seed
         size = F.size(F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(WORD), F.lit(0))).cast("bigint")
-        sizes = saved(docs.select("doc_id", "source", size.alias("size")), "sizes")
+        sizes = saved(docs.select("_row", "doc_id", "source", size.alias("size"), F.xxhash64("text").alias("print")), "sizes")
         blocks = F.ceil(F.col("source_size") / block_words)
         quota = F.coalesce(F.round(F.col("target") * blocks / F.nullif("source_size", F.lit(0))), F.lit(0))
         self.sources = saved(source_targets(sizes, weights, share, most).select(
@@ -88,15 +90,15 @@ class Mixture:
     def _stretches(self, sizes: DataFrame) -> DataFrame:
         """Each row's place in the word stream of its source."""
         rows = sizes.join(self.sources, sizes["source"].eqNullSafe(self.sources["source"])).select(
-            "doc_id", sizes["source"], "size", "source_no", "source_size", "target",
+            "_row", "doc_id", sizes["source"], "size", "print", "source_no", "source_size", "target",
             F.pmod(F.xxhash64("doc_id", "size"), F.ceil(F.col("rows") / BUCKET)).alias("bucket"))
         totals = rows.groupBy("source_no", "bucket").agg(F.sum("size").alias("bucket_size"))
         earlier = Window.partitionBy("source_no").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
         totals = totals.select("source_no", "bucket", F.coalesce(F.sum("bucket_size").over(earlier), F.lit(0)).alias("offset"))
-        within = Window.partitionBy("source_no", "bucket").orderBy("doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)
+        within = Window.partitionBy("source_no", "bucket").orderBy("doc_id", "size", "print", "_row").rowsBetween(Window.unboundedPreceding, 0)
         rows = rows.withColumn("upto", F.sum("size").over(within))
         return rows.join(totals, ["source_no", "bucket"]).select(
-            "doc_id", "source", "source_no", "size", "source_size", "target",
+            "_row", "doc_id", "source", "source_no", "size", "source_size", "target",
             (F.col("offset") + F.col("upto") - F.col("size")).alias("start"))
 
     def slots(self) -> DataFrame:
@@ -120,14 +122,14 @@ class Mixture:
     def pieces(self) -> DataFrame:
         """What each slot holds: its ``block``'s parts of documents.
 
-        ``doc_id``, ``source_no`` and ``start`` name a document's stretch;
+        ``_row``, ``source_no`` and ``start`` name a document's stretch;
         ``first`` and ``words`` give the part of it.
         """
         length, end = self.block_words, F.col("start") + F.col("size")
         parts = (self.stretches.where("size > 0")
                  .withColumn("block", F.explode(F.sequence(F.floor(F.col("start") / length), F.floor((end - 1) / length))))
                  .withColumn("low", F.greatest("start", F.col("block") * length))
-                 .select("doc_id", "source_no", "start", "block", (F.col("low") - F.col("start")).alias("first"),
+                 .select("_row", "source_no", "start", "block", (F.col("low") - F.col("start")).alias("first"),
                          (F.least(end, (F.col("block") + 1) * length) - F.col("low")).alias("words")))
         return parts.join(self.slots().hint("merge"), ["source_no", "block"])
 
@@ -143,19 +145,18 @@ class Mixture:
 
         A document comes once for each pass that takes some of it, with the
         words of that pass; ``n_chars``, where present, follows the text.
-        Rows that repeat a ``doc_id`` count as one document here.
+        Rows that repeat a ``doc_id`` or have none are documents of their own.
         """
         docs = self.docs
-        parts = (self.pieces().groupBy("source_no", "start", "doc_id", "pass")
+        parts = (self.pieces().groupBy("source_no", "start", "_row", "pass")
                  .agg(F.array_sort(F.collect_list(F.struct("first", "words"))).alias("_parts"), F.sum("words").alias("_words"))
                  .join(self.stretches.select("source_no", "start", "size").where("size > 0"), ["source_no", "start"])
-                 .select(F.col("doc_id").alias("_doc_id"), "_parts", (F.col("_words") == F.col("size")).alias("_whole"), "pass")
-                 .dropDuplicates(["_doc_id", "pass"]).drop("pass"))
+                 .select("_row", "_parts", (F.col("_words") == F.col("size")).alias("_whole")))
         # A word with the blanks after it, so that parts keep the text's own spacing.
         cut = ("array_join(flatten(transform(array(regexp_extract_all(text, '" + WORD.replace("\\", "\\\\")
                + "[\\\\x20\\\\x09-\\\\x0D]*', 0)), w -> flatten(transform(_parts, p -> slice(w, int(p.first) + 1, int(p.words)))))), '')")
         text = F.when(F.col("_whole"), F.col("text")).otherwise(F.expr(cut))
-        mixed = docs.dropDuplicates(["doc_id"]).join(parts, F.col("doc_id").eqNullSafe(F.col("_doc_id"))).withColumn("text", text)
+        mixed = docs.join(parts, "_row").withColumn("text", text)
         if "n_chars" in docs.columns:
             mixed = mixed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-        return mixed.select(*[F.col(f"`{c}`") for c in docs.columns])
+        return mixed.select(*[F.col(f"`{c}`") for c in self.columns])

@@ -84,6 +84,14 @@ def test_mix_meets_targets_and_repeats_nothing_thrice(spark):
     assert sum(t for _, t in by_source.values()) == pytest.approx(1.5 * sum(r.size for r in taken))
 
 
+def test_mixed_corpus_keeps_rows_with_null_and_repeated_ids(spark):
+    rows = [(None if k % 2 else k % 8, f"t{k} " * (50 + k % 90), f"s{k % 4}") for k in range(400)]
+    mix = mixing.Mixture(spark.createDataFrame(rows, "doc_id bigint, text string, source string"))
+    mixed = mix.documents().collect()
+    assert sum(len(r.text.split()) for r in mixed) == sum(r.taken for r in mix.taken().collect())
+    assert {(r.doc_id, r.text.split()[0], r.source) for r in mixed} <= {(i, t.split()[0], s) for i, t, s in rows}
+
+
 def test_similar_texts_match_brute_force(spark, monkeypatch):
     monkeypatch.setattr(ngram_join, "BLOCK_TEXTS", 20)
     random.seed(4)
