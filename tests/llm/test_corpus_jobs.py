@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from parcelyard.llm import byte_bpe, exact_dedup, golomb, hilbert, line_crf, mixing, ngram_join, passage_dedup, quality_rules
 from parcelyard.llm.components import connected_components
 
@@ -202,6 +203,12 @@ def test_quality_of_held_out_texts(spark):
     assert scored and all(r.predicted == int(r.doc_id % 3 > 0) and r.held_out == (zlib.crc32(str(r.doc_id).encode()) % 4 == 2) for r in scored)
 
 
+def test_all_documents_stay_without_labels_of_both_kinds(spark, scratch):
+    corpus = spark.createDataFrame([(k, f"some words {k}") for k in range(20)], "doc_id bigint, text string")
+    corpus.selectExpr("doc_id", "1 as quality").write.parquet(f"{scratch}/labels.parquet")
+    assert corpus_pipeline.good_quality(spark, corpus, scratch).count() == 20
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     assert exact_dedup.find_copies(none).count() == 0
