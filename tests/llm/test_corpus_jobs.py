@@ -175,6 +175,14 @@ def test_passages_are_found_from_first_word_to_last(spark):
     assert all(r.repeated_words == len(want[r.doc_id]) and r.removed_words == r.doc_id % 2 * r.repeated_words for r in found)
 
 
+def test_copies_of_short_texts_do_not_depend_on_their_neighbours(spark):
+    random.seed(10)
+    texts = [" ".join(f"w{random.randrange(10**7)}" for _ in range(9)) for _ in range(40)]
+    rows = list(enumerate(texts + random.sample(texts, 40)))
+    found = passage_dedup.repeated_passages(spark.createDataFrame(rows, "doc_id bigint, text string").coalesce(1)).collect()
+    assert {(r.doc_id, r.repeated_words) for r in found} == {(k, 9) for k in range(80)}
+
+
 def test_near_copies_with_a_frequent_phrase_are_all_found(spark):
     random.seed(9)
 
