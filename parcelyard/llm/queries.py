@@ -11,7 +11,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelyard.llm import byte_bpe, exact_dedup, hilbert, line_crf, mixing, ngram_join, passage_dedup, quality_rules, token_counts, token_orc
+from parcelyard.llm import (
+    alignment, byte_bpe, exact_dedup, hilbert, line_crf, mixing, ngram_join, passage_dedup, quality_rules, token_counts, token_orc, whitening, window_sort,
+)
 from parcelyard.session import new_run_folder
 
 
@@ -77,3 +79,21 @@ def token_files(spark: SparkSession, source_dir: str) -> DataFrame:
 def exact_copies(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document with its group of equal texts and the one that stays."""
     return exact_dedup.find_copies(documents(spark, source_dir))
+
+
+def whitened_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every embedding on the four leading components of all distinct ones."""
+    return whitening.whiten(spark.read.parquet(f"{source_dir}/embeddings.parquet"), count=4)
+
+
+def aligned_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How the tokens of a byte-level BPE and a SentencePiece model line up in every document."""
+    aligned = alignment.Alignment(documents(spark, source_dir), tokenizer("byte_bpe_50k.json"), tokenizer("piece_bpe_32k.model"))
+    return aligned.documents().withColumnRenamed("groups", "groups_sha256")
+
+
+def without_repeated_strings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bytes of every document that strings of 50 bytes from earlier documents cover, and a checksum of the rest."""
+    length = F.aggregate("removed", F.lit(0).cast("bigint"), lambda total, part: total + part["stop"] - part["start"])
+    return window_sort.without_repeats(documents(spark, source_dir), length=50).select(
+        "doc_id", "n_bytes", length.alias("n_removed"), F.size("removed").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))

@@ -132,3 +132,9 @@ def shingle_sets(texts: Texts, size: int) -> Iterator[np.ndarray]:
             yield mix(np.array([whole], dtype=np.uint64))
         else:
             yield h[:0]
+
+
+def places(begin: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """All places of several stretches, one after the other."""
+    upto = np.cumsum(size, dtype=np.int64)
+    return np.repeat(begin - upto + size, size) + np.arange(upto[-1] if len(upto) else 0)
