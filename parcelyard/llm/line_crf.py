@@ -184,6 +184,29 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, longest: int
     return fit(np.vstack(blocks), np.concatenate([[0], np.cumsum([len(b) for b in blocks])]), good)
 
 
+def _scores(texts: pa.Array, chain: Chain | None) -> np.ndarray:
+    scores = [np.zeros(0)]
+    for _, part in slices(texts):
+        features, length, bounds = line_features(part)
+        chance = marginals(chain.lean(features), bounds, chain.pairs)[0][:, 1] if chain else np.full(len(length), 0.5)
+        sums = [np.concatenate([[0.0], np.cumsum(v)])[bounds] for v in (chance * length, length)]
+        scores.append(np.clip(np.diff(sums[0]) / np.maximum(np.diff(sums[1]), 1), 0, 1))
+    return np.concatenate(scores)
+
+
+def keep_good(docs: DataFrame, chain: Chain, threshold: float = 0.7) -> DataFrame:
+    """The rows of ``docs`` whose ``text`` scores ``threshold`` or more, with all their columns.
+
+    Rows are judged one by one in the pass that reads them, so ids may repeat or
+    be null and no text is shuffled.  A null text scores 0.
+    """
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(_scores(batch["text"], chain) >= threshold))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def score(docs: DataFrame, chain: Chain | None, threshold: float = 0.7) -> DataFrame:
     """Quality of every ``text`` from 0 to 1.
 
@@ -194,14 +217,7 @@ def score(docs: DataFrame, chain: Chain | None, threshold: float = 0.7) -> DataF
     """
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores = []
-            for _, part in slices(batch["text"]):
-                features, length, bounds = line_features(part)
-                chance = marginals(chain.lean(features), bounds, chain.pairs)[0][:, 1] if chain else np.full(len(length), 0.5)
-                sums = [np.concatenate([[0.0], np.cumsum(v)])[bounds] for v in (chance * length, length)]
-                scores.append(np.clip(np.diff(sums[0]) / np.maximum(np.diff(sums[1]), 1), 0, 1))
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(np.concatenate(scores) if scores else [], pa.float64())], names=["doc_id", "score"])
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(_scores(batch["text"], chain), pa.float64())], names=["doc_id", "score"])
 
     rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
     return rows.mapInArrow(rate, "doc_id bigint, score double").select(

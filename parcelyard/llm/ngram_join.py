@@ -253,6 +253,11 @@ def similar_texts(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFra
 
 
 def keep_one(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` is the smallest of its component, with all their columns."""
-    dropped = similar_texts(docs, words, percent).where("component_id <> doc_id").select(F.col("doc_id").alias("_dropped")).distinct()
-    return docs.join(dropped, docs["doc_id"] == dropped["_dropped"], "left_anti")
+    """One row of each component of similar texts, with all its columns.
+
+    Rows are told apart by a number of their own, so ids may repeat or be null.
+    """
+    rows = saved(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    dropped = similar_texts(rows.select(F.col("_row").alias("doc_id"), "text"), words, percent).where("component_id <> doc_id").select(
+        F.col("doc_id").alias("_row"))
+    return rows.join(saved(dropped, "dropped"), "_row", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])

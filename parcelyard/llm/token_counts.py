@@ -70,8 +70,7 @@ def count_tokens(docs: DataFrame, model_file: str, limit: int = 4096) -> DataFra
                 rest = [k for k, w in enumerate(words) if w not in alone]
                 ids = model.encode([words[k][1:] for k in rest], num_threads=1)
                 tokens[rest] = [len(x) for x in ids]
-                if " " in words:
-                    tokens[words.index(" ")] = _last_space(model)
+                tokens[[w == " " for w in words]] = _last_space(model)  # a space and its visible sign are two words here
                 upto = np.concatenate([[0], np.cumsum(tokens[number])])
                 totals.append(np.diff(upto[np.searchsorted(starts, part.offsets)]))
             yield pa.RecordBatch.from_arrays(

@@ -69,6 +69,13 @@ def cells(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarra
     return text[first], windows[first], np.diff(first, append=len(windows)), least[first]
 
 
+def _first_digits(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The first digit of each cell, from its bytes."""
+    at = np.arange(len(data) - GRAM + 1)
+    hashes = np.append(hash_spans(data, at, at + GRAM), np.uint64(0))
+    return np.minimum.reduceat(hashes, np.stack([offsets[:-1], offsets[1:] - GRAM + 1], axis=1).ravel())[::2]
+
+
 def _slices(batch: pa.RecordBatch, length: int) -> Iterator[tuple]:
     """Cells of about ``SLICE_BYTES`` at a time, with their texts' rows in the batch."""
     upto = np.cumsum(pc.binary_length(batch["text"]).to_numpy(zero_copy_only=False).astype(np.int64))
@@ -109,7 +116,7 @@ def _sort_windows(least_doc: np.ndarray, digit: np.ndarray, data: np.ndarray, of
 def _settle(length: int):
     """Parts to remove from the cells of one bucket."""
     def settle(table: pa.Table) -> pa.Table:
-        doc, place, digit = (table[c].to_numpy() for c in ("doc_id", "place", "digit"))
+        doc, place = table["doc_id"].to_numpy(), table["place"].to_numpy()
         codes = table["data"].combine_chunks().dictionary_encode()
         if isinstance(codes, pa.ChunkedArray):
             codes = codes.combine_chunks()
@@ -118,7 +125,7 @@ def _settle(length: int):
         order = np.lexsort((doc, which))
         owner = order[np.flatnonzero(np.diff(which[order], prepend=-1))]
         copy = np.flatnonzero(doc > doc[owner][which])
-        rank = np.unique(digit[owner], return_inverse=True, return_counts=True)
+        rank = np.unique(_first_digits(data, offsets), return_inverse=True, return_counts=True)
         shared = np.flatnonzero(rank[2][rank[1]] > 1)
         size = np.diff(offsets)
         part = places(offsets[:-1][shared], size[shared])
@@ -190,7 +197,8 @@ def repeated_parts(docs: DataFrame, length: int = 50, hot_cells: int = HOT_CELLS
             "doc_id", "print", (F.col("place") + F.col("k")).alias("start"), (F.col("place") + F.col("k") + length).alias("stop"))
         found = found.join(hot, "digit", "left_anti")
     buckets = max(1, -(-int(total) // BUCKET_CELLS))
-    parts = found.groupBy(F.pmod(F.xxhash64("digit"), F.lit(buckets)).alias("bucket")).applyInArrow(_settle(length), schema)
+    found = found.select("doc_id", "print", "place", "data", F.pmod(F.xxhash64("digit"), F.lit(buckets)).cast("int").alias("bucket"))
+    parts = found.groupBy("bucket").applyInArrow(_settle(length), schema)
     return parts if frequent is None else parts.unionByName(frequent)
 
 
