@@ -8,7 +8,6 @@ with their counts.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from parcelyard.llm import byte_bpe, exact_dedup, line_crf, mixing, ngram_join
 from parcelyard.llm.queries import tokenizer
@@ -18,10 +17,7 @@ from parcelyard.llm.tables import saved
 def good_quality(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drop documents that the line classifier rejects; without labels of both kinds, there is none, and all stay."""
     chain = line_crf.train(docs, spark.read.parquet(f"{source_dir}/labels.parquet"))
-    if chain is None:
-        return docs
-    rejected = line_crf.score(docs, chain).where("predicted = 0").select(F.col("doc_id").alias("_rejected")).distinct()
-    return docs.join(rejected, docs["doc_id"] == rejected["_rejected"], "left_anti")
+    return docs if chain is None else line_crf.keep_good(docs, chain)
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
