@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from parcelyard.llm.pretokens import PieceIds
 from parcelyard.llm.textarrays import slices
 
-SLICE_CHARS = 2_000_000
+SLICE_CHARS = 500_000
 LONG_WORD = 64
 STEP_WORDS = 50_000
 NO_RANK = np.iinfo(np.int32).max
@@ -116,15 +116,26 @@ class WordMerger:
         return [flat[a:b] for a, b in zip([0, *ends], ends)]
 
 
+def _ranks(rank_file: bytes) -> dict[bytes, int]:
+    """Rank of every piece, from lines of base64 text and rank."""
+    return {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, rank_file.splitlines())}
+
+
+@lru_cache(maxsize=1)
+def _coder(rank_file: bytes) -> PieceIds:
+    """The encoder of words."""
+    merge = WordMerger(_ranks(rank_file))
+    return PieceIds(lambda words: merge([w.encode() for w in words]))
+
+
 @lru_cache(maxsize=1)
-def _coder(rank_file: bytes) -> tuple[PieceIds, list[bytes]]:
-    """The encoder of words and the bytes of every id, from lines of base64 text and rank."""
-    ranks = {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, rank_file.splitlines())}
+def _pieces(rank_file: bytes) -> list[bytes]:
+    """The bytes of every id, which is all that decoding needs."""
+    ranks = _ranks(rank_file)
     pieces = [b""] * (max(ranks.values()) + 1)
     for piece, rank in ranks.items():
         pieces[rank] = piece
-    merge = WordMerger(ranks)
-    return PieceIds(lambda words: merge([w.encode() for w in words])), pieces
+    return pieces
 
 
 def encode(docs: DataFrame, rank_file: str) -> DataFrame:
@@ -136,7 +147,7 @@ def encode(docs: DataFrame, rank_file: str) -> DataFrame:
         content = file.read()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, _ = _coder(content)
+        words = _coder(content)
         for batch in batches:
             for first, part in slices(pc.fill_null(batch["text"], ""), SLICE_CHARS):
                 rows = words.encode(part)
@@ -155,7 +166,7 @@ def decode(encoded: DataFrame, rank_file: str) -> DataFrame:
         content = file.read()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _, pieces = _coder(content)
+        pieces = _pieces(content)
         for batch in batches:
             ends = batch["ids"].offsets.to_numpy()
             ids = batch["ids"].values.to_numpy(zero_copy_only=False).astype("<u4")
