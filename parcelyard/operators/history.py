@@ -55,10 +55,16 @@ def history_from_snapshots(snapshots: DataFrame) -> DataFrame:
 
 
 def apply_snapshot(history: DataFrame, snapshot: DataFrame) -> DataFrame:
-    """Fold one snapshot into a history; the result is the next state.
+    """Fold one snapshot into a history; the result is the next state."""
+    return snapshot_changes(history, snapshot).drop("change")
 
-    Applying the same snapshot twice changes nothing.  Drivers absent from
-    the snapshot are untouched.
+
+def snapshot_changes(history: DataFrame, snapshot: DataFrame) -> DataFrame:
+    """The next state of a history after one snapshot, with what it did to each version.
+
+    ``change`` is ``opened``, ``closed`` or ``kept``.  Applying the same
+    snapshot twice changes nothing.  Drivers absent from the snapshot are
+    untouched.
     """
     snap = _one_row_per_driver_and_snapshot(snapshot)
     open_rows = history.where(F.col("valid_to").isNull())
@@ -77,12 +83,13 @@ def apply_snapshot(history: DataFrame, snapshot: DataFrame) -> DataFrame:
     o_cols = [F.col(f"o.{c}").alias(c) for c in ROSTER_COLUMNS]
     kept = joined.where(has_open).select(
         *o_cols, F.col("o.valid_from").alias("valid_from"),
-        F.when(close_it, F.col("s.snapshot_at")).cast("timestamp_ntz").alias("valid_to"))
+        F.when(close_it, F.col("s.snapshot_at")).cast("timestamp_ntz").alias("valid_to"),
+        F.when(close_it, F.lit("closed")).otherwise(F.lit("kept")).alias("change"))
     new_rows = joined.where(open_new).select(
         *[F.col(f"s.{c}").alias(c) for c in ROSTER_COLUMNS],
         F.col("s.snapshot_at").alias("valid_from"),
-        F.lit(None).cast("timestamp_ntz").alias("valid_to"))
-    return closed_rows.select(*HISTORY_COLUMNS).unionByName(kept).unionByName(new_rows)
+        F.lit(None).cast("timestamp_ntz").alias("valid_to"), F.lit("opened").alias("change"))
+    return closed_rows.select(*HISTORY_COLUMNS, F.lit("kept").alias("change")).unionByName(kept).unionByName(new_rows)
 
 
 def driver_versions(history: DataFrame) -> DataFrame:

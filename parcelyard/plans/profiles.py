@@ -50,15 +50,24 @@ def pivot_by_zone(weather: DataFrame, zones: list[str], measure: str = "temp_avg
 
 
 def daily_from_hourly(hourly: DataFrame, hour: int = 15) -> DataFrame:
-    """Per (site, day): max and min temperature, total rain and the rain at ``hour``.
+    """Per zone, site and day: max and min temperature, total rain, rain at ``hour`` and the number of hours read.
 
-    ``hourly``: (site_id, ts, temperature_c, rain_mm), one row per site and hour.
+    ``hourly`` has ``zone_id``, ``site``, ``observed_at``, ``temperature_c``
+    and ``precipitation_mm``.  Repeated readings of an hour count once.
     """
-    return (hourly.groupBy("site_id", F.to_date("ts").alias("day"))
+    return (hourly.dropDuplicates(["zone_id", "site", "observed_at"]).groupBy("zone_id", "site", F.to_date("observed_at").alias("day"))
             .agg(F.max("temperature_c").alias("temp_max_c"), F.min("temperature_c").alias("temp_min_c"),
-                 F.sum("rain_mm").alias("rain_total_mm"),
-                 F.max(F.when(F.hour("ts") == hour, F.col("rain_mm"))).alias(f"rain_at_{hour:02d}h_mm"))
-            .orderBy("site_id", "day"))
+                 F.sum("precipitation_mm").alias("rain_total_mm"),
+                 F.max(F.when(F.hour("observed_at") == hour, F.col("precipitation_mm"))).alias("rain_at_hour_mm"),
+                 F.count("*").alias("hours_read")))
+
+
+def compare_with_centre(daily: DataFrame, centre: str = "center") -> DataFrame:
+    """Daily figures of every site, with how far its highest temperature and its rain are from those at the zone's centre."""
+    of_centre = daily.where(F.col("site") == centre).select(
+        "zone_id", "day", F.col("temp_max_c").alias("_temp"), F.col("rain_total_mm").alias("_rain"))
+    return daily.join(of_centre, ["zone_id", "day"], "left").select(
+        *daily.columns, (F.col("temp_max_c") - F.col("_temp")).alias("temp_max_off_centre_c"), (F.col("rain_total_mm") - F.col("_rain")).alias("rain_off_centre_mm"))
 
 
 def column_metadata(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:

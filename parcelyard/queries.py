@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from parcelyard.operators import staging
 from parcelyard.plans import calendar as calplan
@@ -175,12 +176,117 @@ def merge_order_lifecycle(spark: SparkSession, source_dir: str) -> DataFrame:
     state = _written(spark, source_dir, "fact_order_lifecycle_masked", cutoff=DEMO_CUTOFF)
     batch = _lazy(spark, source_dir)
     out = new_run_folder(spark, "fact_order_lifecycle_next")
-    merged, _counts = merge_and_write(spark, state.fact_order_lifecycle, batch.fact_order_lifecycle, out)
+    merged, _ = merge_and_write(spark, state.fact_order_lifecycle, batch.fact_order_lifecycle, out)
     return merged.select("order_id", "delivered_date_key", "carrier_date_key", "order_status",
                          "is_demo_masked_flag", "last_mile_duration_quality", "is_successful_flag",
                          "estimated_delivery_breach_flag")
 
 
+def backfill_delivery_weather(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Land late weather, then give stored orders the delivery-day weather they lacked; returns these orders."""
+    from parcelyard.plans.incremental import fill_weather_keys, late_weather
+    out = new_run_folder(spark, "late_weather")
+    wh = _written(spark, source_dir, "before_late_weather")
+    fact = wh.fact_order_lifecycle
+    landed = wh.raw("weather_daily").unionByName(land_weather_responses(spark, source_dir))
+    dims.build_dim_weather(staging.dedupe_weather(landed), wh.dim_zone).write.parquet(f"{out}/dim_weather")
+    late_weather(wh.lifecycle, wh.dim_weather, spark.read.parquet(f"{out}/dim_weather")).write.parquet(f"{out}/filled_orders")
+    filled = spark.read.parquet(f"{out}/filled_orders")
+    fill_weather_keys(fact, filled).write.parquet(f"{out}/fact_order_lifecycle")
+    return filled
+
+
+def merge_delivery_attempts(spark: SparkSession, source_dir: str, cutoff: dt.datetime = DEMO_CUTOFF) -> DataFrame:
+    """Add the attempts from ``cutoff`` on to the attempt fact of those before; write the next state."""
+    from parcelyard.plans.incremental import merge_attempts, write_next_state
+    wh = _written(spark, source_dir, "attempts_before_cutoff")
+    early = F.coalesce(F.col("attempt_timestamp") < F.lit(cutoff.isoformat(sep=" ")).cast("timestamp_ntz"), F.lit(False))
+
+    def fact(attempts: DataFrame) -> DataFrame:
+        return facts.fact_delivery_attempts(facts.enrich_attempts(attempts, wh.driver_versions, wh.dim_weather), wh.dim_zone, wh.cal)
+
+    state = wh.materialize("fact_delivery_attempts", fact(wh.attempts.where(early)))
+    merged = merge_attempts(state, fact(wh.attempts.where(~early)))
+    return write_next_state(spark, merged, "load_action", ("inserted", "refreshed", "kept"), new_run_folder(spark, "fact_delivery_attempts_next"))[0]
+
+
+def update_driver_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Apply the newest roster snapshot to the history of all earlier ones; write the next state."""
+    from parcelyard.operators.history import history_from_snapshots, snapshot_changes
+    from parcelyard.plans.incremental import write_next_state
+    wh = _written(spark, source_dir, "driver_history_before")
+    latest = wh.snapshots.agg(F.max("snapshot_at")).first()[0]
+    stored = wh.materialize("driver_history", history_from_snapshots(wh.snapshots.where(F.col("snapshot_at") < F.lit(latest))))
+    changed = snapshot_changes(stored, wh.snapshots.where(F.col("snapshot_at") == F.lit(latest)))
+    return write_next_state(spark, changed, "change", ("opened", "closed", "kept"), new_run_folder(spark, "driver_history_next"))[0]
+
+
+def stream_delivery_attempts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream the attempts into a landing and a quarantine table; returns each attempt's verdict."""
+    from parcelyard.sources.tables import table_path
+    from parcelyard.streaming.attempt_stream import landed_attempts, start_attempt_landing
+    out = new_run_folder(spark, "attempt_stream")
+    start_attempt_landing(spark, table_path(source_dir, "delivery_attempts"), out, f"{out}/progress").awaitTermination()
+    return landed_attempts(spark, out).select("attempt_id", "order_id", "accepted", "failed_rules")
+
+
+def zone_orders_for_dispatch(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the orders that have a zone; customers or zips with two answers fail the job."""
+    from parcelyard.plans.dispatch_orders import zone_orders
+    return zone_orders(spark, *_landed(spark, source_dir, ("shop_orders", "customers", "zip_zones", "zones")).values(), new_run_folder(spark, "dispatch_orders"))
+
+
+def build_order_failed_reason_bridge(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the bridge between orders and the reasons they failed for, and what it leaves out."""
+    from parcelyard.plans.failures import left_out_attempts, order_reason_bridge
+    wh = _written(spark, source_dir, "order_failed_reason")
+    wh.materialize("left_out", left_out_attempts(wh.attempts, wh.raw("shop_orders")))
+    return wh.materialize("bridge", order_reason_bridge(wh.attempts, wh.raw("shop_orders")))
+
+
+def failure_reason_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How often each failure reason occurs, and how often it strikes the same order again."""
+    from parcelyard.plans.failures import order_reason_bridge, reason_report
+    wh = _lazy(spark, source_dir)
+    return reason_report(spark, order_reason_bridge(wh.attempts, wh.raw("shop_orders")))
+
+
+def driver_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly orders, failures and punctuality of every driver."""
+    from parcelyard.plans.failures import driver_scorecard as scorecard
+    wh = _lazy(spark, source_dir)
+    return scorecard(wh.attempts, wh.orders)
+
+
+def late_delivery_causes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Late orders per purchase month, by late hand-over or time lost after it."""
+    from parcelyard.plans.failures import late_delivery_causes as causes
+    wh = _lazy(spark, source_dir)
+    return causes(wh.orders, wh.items)
+
+
+def run_ingestion(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Two ingestion runs into one log: before and after the weather landing table exists."""
+    from parcelyard.plans.ingestion_runs import ingest_run, run_report
+    out = new_run_folder(spark, "ingestion")
+    for weather_dir in (f"{out}/not_landed_yet", source_dir):
+        ingest_run(spark, source_dir, weather_dir, f"{out}/landing", f"{out}/run_log")
+    return run_report(spark, f"{out}/run_log")
+
+
+def daily_from_hourly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily temperatures and rain of every measuring site, beside those of its zone's centre."""
+    from parcelyard.plans.profiles import compare_with_centre, daily_from_hourly as rollup
+    return compare_with_centre(rollup(read_table(spark, source_dir, "weather_hourly")))
+
+
+def audit_landed_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One verdict per landed file: wrong extension, zero bytes, bad UTF-8 or blank header."""
+    from parcelyard.sources.files import file_verdicts
+    return file_verdicts(read_table(spark, source_dir, "landed_files").select(
+        F.col("file_path").alias("path"), F.col("size_bytes").alias("length"), F.unbase64("content_base64").alias("content")))
+
+
 def enrich_delivery_attempts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the enriched attempts once for reuse."""
     return _written(spark, source_dir, "enriched_attempts").enriched_attempts

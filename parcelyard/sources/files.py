@@ -39,6 +39,19 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | str) -> Data
             .option("nullValue", _NULL_MARKER).option("encoding", "UTF-8").csv(path))
 
 
+def file_verdicts(files: DataFrame, expected_ext: str = ".csv") -> DataFrame:
+    """``path``, ``length`` and ``verdict`` of files given with their ``content``, one a row."""
+    text = F.col("content").cast("string")
+    first_line = F.regexp_extract(text, r"^([^\r\n]*)", 1)
+    header = F.regexp_replace(first_line, "^﻿", "")
+    verdict = (F.when(~F.lower(F.col("path")).endswith(expected_ext.lower()), F.lit("wrong_extension"))
+               .when(F.coalesce(F.col("length"), F.lit(0)) == 0, F.lit("zero_bytes"))
+               .when(~F.is_valid_utf8(text), F.lit("bad_utf8"))
+               .when(F.trim(header) == "", F.lit("blank_header"))
+               .otherwise(F.lit("ok")))
+    return files.select("path", F.coalesce("length", F.lit(0)).alias("length"), verdict.alias("verdict"))
+
+
 def audit_files(spark: SparkSession, path_glob: str, expected_ext: str = ".csv",
                 manifest: DataFrame | None = None) -> DataFrame:
     """One verdict per landed file, first failure wins.
@@ -53,15 +66,7 @@ def audit_files(spark: SparkSession, path_glob: str, expected_ext: str = ".csv",
              .select("path", "length", "content"))
     if manifest is not None:
         files = manifest.select("path").join(files, "path", "left")
-    text = F.col("content").cast("string")
-    first_line = F.regexp_extract(text, r"^([^\r\n]*)", 1)
-    header = F.regexp_replace(first_line, "^﻿", "")
-    verdict = (F.when(~F.lower(F.col("path")).endswith(expected_ext.lower()), F.lit("wrong_extension"))
-               .when(F.coalesce(F.col("length"), F.lit(0)) == 0, F.lit("zero_bytes"))
-               .when(~F.is_valid_utf8(text), F.lit("bad_utf8"))
-               .when(F.trim(header) == "", F.lit("blank_header"))
-               .otherwise(F.lit("ok")))
-    out = files.select("path", F.coalesce("length", F.lit(0)).alias("length"), verdict.alias("verdict"))
+    out = file_verdicts(files, expected_ext)
     if out.isEmpty():
         raise FileNotFoundError(f"no landed files under {path_glob}")
     return out.orderBy("path")

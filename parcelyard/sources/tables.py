@@ -7,6 +7,7 @@ into the scan, so a report that needs two columns reads two columns.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -100,6 +101,21 @@ SOURCE_SCHEMAS: dict[str, T.StructType] = {
         T.StructField("body", T.StringType()),
         T.StructField("fetched_at", TS),
     ]),
+    "weather_hourly": T.StructType([
+        T.StructField("zone_id", T.StringType()),
+        T.StructField("site", T.StringType()),
+        T.StructField("latitude", T.DoubleType()),
+        T.StructField("longitude", T.DoubleType()),
+        T.StructField("observed_at", TS),
+        T.StructField("temperature_c", T.DoubleType()),
+        T.StructField("precipitation_mm", T.DoubleType()),
+    ]),
+    "landed_files": T.StructType([
+        T.StructField("file_path", T.StringType()),
+        T.StructField("modified_at", TS),
+        T.StructField("size_bytes", T.LongType()),
+        T.StructField("content_base64", T.StringType()),
+    ]),
     "campaign_ranges": T.StructType([
         T.StructField("event_name", T.StringType()),
         T.StructField("start_date", T.DateType()),
@@ -119,6 +135,16 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(source_dir, name))
 
 
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """Read a Parquet table, or a typed empty frame while nothing has been written there."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def table_exists(spark: SparkSession, source_dir: str, name: str) -> bool:
     path = table_path(source_dir, name)
     try:
