@@ -138,53 +138,63 @@ def _pieces(rank_file: bytes) -> list[bytes]:
     return pieces
 
 
-def encode(docs: DataFrame, rank_file: str) -> DataFrame:
-    """``doc_id`` and ``ids``, the token ids of every ``text``; a null text has none.
-
-    ``rank_file`` is read where the job is built and sent to the executors.
-    """
+def _read(rank_file: str) -> bytes:
+    """The file's content, read where the job is built and sent to the executors."""
     with open(rank_file, "rb") as file:
-        content = file.read()
+        return file.read()
+
+
+def _encoded(batches: Iterator[pa.RecordBatch], content: bytes) -> Iterator[pa.RecordBatch]:
+    words = _coder(content)
+    for batch in batches:
+        for first, part in slices(pc.fill_null(batch["text"], ""), SLICE_CHARS):
+            rows = words.encode(part)
+            offsets = np.concatenate([[0], np.cumsum([len(r) for r in rows])]).astype(np.int32)
+            ids = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(rows), pa.int32()))
+            yield pa.RecordBatch.from_arrays([batch["doc_id"].slice(first, len(part)), ids], names=["doc_id", "ids"])
+
+
+def _decoded(batches: Iterator[pa.RecordBatch], content: bytes) -> Iterator[pa.RecordBatch]:
+    pieces = _pieces(content)
+    for batch in batches:
+        ends = batch["ids"].offsets.to_numpy()
+        ids = batch["ids"].values.to_numpy(zero_copy_only=False).astype("<u4")
+        rows = [ids[a:b] for a, b in zip(ends, ends[1:])]
+        yield pa.RecordBatch.from_arrays([
+            batch["doc_id"], pa.array([len(r) for r in rows], pa.int64()),
+            pa.array([hashlib.sha256(r.tobytes()).hexdigest() for r in rows], pa.string()),
+            pa.array([b"".join([pieces[i] for i in r.tolist()]) for r in rows], pa.binary())],
+            names=["doc_id", "n_tokens", "ids_sha256", "decoded"])
+
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = _coder(content)
-        for batch in batches:
-            for first, part in slices(pc.fill_null(batch["text"], ""), SLICE_CHARS):
-                rows = words.encode(part)
-                offsets = np.concatenate([[0], np.cumsum([len(r) for r in rows])]).astype(np.int32)
-                ids = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(rows), pa.int32()))
-                yield pa.RecordBatch.from_arrays([batch["doc_id"].slice(first, len(part)), ids], names=["doc_id", "ids"])
+DECODED = "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded binary"
 
-    return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(
-        run, "doc_id bigint, ids array<int>")
+
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
+
+
+def encode(docs: DataFrame, rank_file: str) -> DataFrame:
+    """``doc_id`` and ``ids``, the token ids of every ``text``; a null text has none."""
+    content = _read(rank_file)
+    return _texts(docs).mapInArrow(lambda batches: _encoded(batches, content), "doc_id bigint, ids array<int>")
 
 
 def decode(encoded: DataFrame, rank_file: str) -> DataFrame:
     """``doc_id``, ``n_tokens``, ``ids_sha256`` (ids as little-endian unsigned
     32-bit integers) and ``decoded``, the bytes that the ids stand for."""
-    with open(rank_file, "rb") as file:
-        content = file.read()
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = _pieces(content)
-        for batch in batches:
-            ends = batch["ids"].offsets.to_numpy()
-            ids = batch["ids"].values.to_numpy(zero_copy_only=False).astype("<u4")
-            rows = [ids[a:b] for a, b in zip(ends, ends[1:])]
-            yield pa.RecordBatch.from_arrays([
-                batch["doc_id"], pa.array([len(r) for r in rows], pa.int64()),
-                pa.array([hashlib.sha256(r.tobytes()).hexdigest() for r in rows], pa.string()),
-                pa.array([b"".join([pieces[i] for i in r.tolist()]) for r in rows], pa.binary())],
-                names=["doc_id", "n_tokens", "ids_sha256", "decoded"])
-
-    return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded binary")
+    content = _read(rank_file)
+    return encoded.select("doc_id", "ids").mapInArrow(lambda batches: _decoded(batches, content), DECODED)
 
 
 def encode_and_decode(docs: DataFrame, rank_file: str) -> DataFrame:
-    """Encode every ``text`` and decode it again.
+    """Encode every ``text`` and decode its ids again, in one pass.
 
     Returns ``doc_id``, ``n_tokens`` and the SHA-256 of the packed ids and of
     the decoded bytes.  Null texts count as empty; other columns are ignored.
+    Repeated rows are coded like any other, and an empty table gives an empty
+    result.
     """
-    return decode(encode(docs, rank_file), rank_file).select(
-        "doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
+    content = _read(rank_file)
+    coded = _texts(docs).mapInArrow(lambda batches: _decoded(_encoded(batches, content), content), DECODED)
+    return coded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
