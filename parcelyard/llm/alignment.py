@@ -31,8 +31,8 @@ from parcelyard.llm.tables import saved
 from parcelyard.llm.textarrays import Texts, places, slices
 
 SPACE = "▁"
-KEPT_PARTS = 300_000
-SLICE_CHARS = 2_000_000
+KEPT_PARTS = 150_000
+SLICE_CHARS = 1_000_000
 
 
 def _byte_signs() -> dict[int, int]:
@@ -93,13 +93,16 @@ class _Parts:
                     self.known[part] = None
                     continue
                 groups = groups_of(a, b, self.a_size, self.b_size)
-                pairs: Counter = Counter()
+                pairs: dict[int, int] = {}
                 for x, y in groups:
-                    y = Counter(y).items()
-                    for s, m in Counter(x).items():
-                        for t, n in y:
-                            pairs[s << 32 | t] += m * n
-                text = ";".join([",".join(map(str, x)) + "|" + ",".join(map(str, y)) for x, y in groups])
+                    if len(x) * len(y) > 16:  # a long group may repeat few ids very often
+                        y = Counter(y).items()
+                        found = [(s << 32 | t, m * n) for s, m in Counter(x).items() for t, n in y]
+                    else:
+                        found = [(s << 32 | t, 1) for s in x for t in y]
+                    for pair, n in found:
+                        pairs[pair] = pairs.get(pair, 0) + n
+                text = ";".join([f"{x[0]}|{y[0]}" if len(x) == len(y) == 1 else ",".join(map(str, x)) + "|" + ",".join(map(str, y)) for x, y in groups])
                 self.known[part] = (len(a), len(b), len(groups), text, list(pairs), list(pairs.values()))
 
 
