@@ -12,7 +12,6 @@ Parts between such places repeat often, and each is aligned once per task.
 from __future__ import annotations
 
 import hashlib
-from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -42,21 +41,6 @@ def _byte_signs() -> dict[int, int]:
     return {b: b for b in shown} | {256 + k: b for k, b in enumerate(rest)}
 
 
-def groups_of(a: list[int], b: list[int], a_size: list[int], b_size: list[int]) -> list[tuple[list[int], list[int]]]:
-    """Cut two token sequences over the same bytes where tokens of both end."""
-    out, i, j, first_i, first_j, at_a, at_b = [], 0, 0, 0, 0, 0, 0
-    while i < len(a):
-        at_a += a_size[a[i]]
-        i += 1
-        while at_b < at_a:
-            at_b += b_size[b[j]]
-            j += 1
-        if at_a == at_b:
-            out.append((a[first_i:i], b[first_j:j]))
-            first_i, first_j = i, j
-    return out
-
-
 class _Parts:
     """Aligned parts of texts: tokens on both sides, groups as text and linked id pairs with their number."""
 
@@ -68,7 +52,10 @@ class _Parts:
         self.a_bytes = [self._level(self.a.id_to_token(k), signs) for k in range(self.a.get_vocab_size())]
         self.b_bytes = [bytes([int(self.b.id_to_piece(k)[3:5], 16)]) if self.b.is_byte(k) else self.b.id_to_piece(k).replace(SPACE, " ").encode()
                         for k in range(self.b.get_piece_size())]
-        self.a_size, self.b_size = [len(x) for x in self.a_bytes], [len(x) for x in self.b_bytes]
+        self.a_size, self.b_size = (np.array([len(x) for x in side], dtype=np.int64) for side in (self.a_bytes, self.b_bytes))
+        # Every id as text, within a list and at its end.
+        self.a_text, self.b_text = ([np.array([f"{k}{mark}" for k in range(len(side))], dtype=object) for mark in marks]
+                                    for side, marks in ((self.a_bytes, ",|"), (self.b_bytes, ",;")))
         # The model drops a text's first space, so one at the end is taken from behind a word.
         self.last_space = self.b.encode("a ")[len(self.b.encode("a")):]
         self.known: dict[str, tuple | None] = {}
@@ -82,28 +69,46 @@ class _Parts:
         if len(self.known) > KEPT_PARTS:
             self.known.clear()
         new = [p for p in parts if p not in self.known]
-        for k in range(0, len(new), 2000):  # the library's results are large
-            some = new[k:k + 2000]
+        for k in range(0, len(new), 5000):  # the libraries' results are large
+            some = new[k:k + 5000]
             left = [x.ids for x in self.a.encode_batch_fast(some, add_special_tokens=False)]
-            right = self.b.encode([p[1:] for p in some], num_threads=1)
-            for part, a, b in zip(some, left, right):
-                b = self.last_space if part == " " else b
-                data = part.encode()
-                if b"".join([self.a_bytes[x] for x in a]) != data or b"".join([self.b_bytes[x] for x in b]) != data:
-                    self.known[part] = None
-                    continue
-                groups = groups_of(a, b, self.a_size, self.b_size)
-                pairs: dict[int, int] = {}
-                for x, y in groups:
-                    if len(x) * len(y) > 16:  # a long group may repeat few ids very often
-                        y = Counter(y).items()
-                        found = [(s << 32 | t, m * n) for s, m in Counter(x).items() for t, n in y]
-                    else:
-                        found = [(s << 32 | t, 1) for s in x for t in y]
-                    for pair, n in found:
-                        pairs[pair] = pairs.get(pair, 0) + n
-                text = ";".join([f"{x[0]}|{y[0]}" if len(x) == len(y) == 1 else ",".join(map(str, x)) + "|" + ",".join(map(str, y)) for x, y in groups])
-                self.known[part] = (len(a), len(b), len(groups), text, list(pairs), list(pairs.values()))
+            right = [self.last_space if p == " " else ids for p, ids in zip(some, self.b.encode([p[1:] for p in some], num_threads=1))]
+            fine = [self._exact(*row) for row in zip(some, left, right)]
+            self.known.update((p, None) for p, ok in zip(some, fine) if not ok)
+            rows = [row for row, ok in zip(zip(some, left, right), fine) if ok]
+            if rows:
+                self._align(*zip(*rows))
+
+    def _exact(self, part: str, a: list[int], b: list[int]) -> bool:
+        return b"".join([self.a_bytes[x] for x in a]) == part.encode() == b"".join([self.b_bytes[x] for x in b])
+
+    def _align(self, parts: tuple[str], left: tuple[list[int]], right: tuple[list[int]]) -> None:
+        """Cut all parts at once where tokens of both sides end."""
+        n_a, n_b = (np.array([len(x) for x in side]) for side in (left, right))
+        a, b = (np.fromiter(chain.from_iterable(side), dtype=np.int64) for side in (left, right))
+        a_end, b_end = np.cumsum(self.a_size[a]), np.cumsum(self.b_size[b])
+        cuts = np.intersect1d(a_end, b_end, assume_unique=True)
+        a_group, b_group = np.searchsorted(cuts, a_end), np.searchsorted(cuts, b_end)
+        # A group's text is its A tokens, then its B tokens.
+        words = np.empty(len(a) + len(b), dtype=object)
+        for ids, group, text, at in ((a, a_group, self.a_text, np.searchsorted(b_group, a_group)),
+                                     (b, b_group, self.b_text, np.searchsorted(a_group, b_group, side="right"))):
+            last = np.append(group[1:] != group[:-1], True)
+            words[at + np.arange(len(ids))] = np.where(last, text[1][ids], text[0][ids])
+        words = words.tolist()
+        # Ids that a group repeats are paired once, with their number.
+        (x, x_times), (y, y_times) = (np.unique(group << 32 | ids, return_counts=True) for group, ids in ((a_group, a), (b_group, b)))
+        partners = np.bincount(y >> 32, minlength=len(cuts))
+        size = partners[x >> 32]
+        other = places((np.cumsum(partners) - partners)[x >> 32], size)
+        pairs = (np.repeat((x & 0xFFFFFFFF) << 32, size) | y[other] & 0xFFFFFFFF).tolist()
+        times = (np.repeat(x_times, size) * y_times[other]).tolist()
+        part_end = np.searchsorted(cuts, a_end[np.cumsum(n_a) - 1]) + 1  # groups up to the end of each part
+        pair_end = np.searchsorted(np.repeat(x >> 32, size), part_end).tolist()
+        word_end, n_groups = np.cumsum(n_a + n_b).tolist(), np.diff(part_end, prepend=0).tolist()
+        rows = zip(parts, n_a.tolist(), n_b.tolist(), n_groups, [0, *word_end], word_end, [0, *pair_end], pair_end)
+        for part, i, j, groups, w, w_end, p, p_end in rows:
+            self.known[part] = (i, j, groups, "".join(words[w:w_end])[:-1], pairs[p:p_end], times[p:p_end])
 
 
 @lru_cache(maxsize=1)
