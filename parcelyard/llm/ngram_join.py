@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from parcelyard.llm.components import connected_components
 from parcelyard.llm.golomb import found_elsewhere, joined_bits, slot_bits, slot_of
-from parcelyard.llm.tables import saved
+from parcelyard.llm.tables import removed_afterwards, saved
 from parcelyard.llm.textarrays import mix, shingle_sets, slices
 
 BLOCK_TEXTS = 1000
@@ -258,6 +258,7 @@ def keep_one(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     Rows are told apart by a number of their own, so ids may repeat or be null.
     """
     rows = saved(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
-    dropped = similar_texts(rows.select(F.col("_row").alias("doc_id"), "text"), words, percent).where("component_id <> doc_id").select(
-        F.col("doc_id").alias("_row"))
-    return rows.join(saved(dropped, "dropped"), "_row", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
+    with removed_afterwards(docs.sparkSession):  # the search's own tables are larger than the texts
+        found = similar_texts(rows.select(F.col("_row").alias("doc_id"), "text"), words, percent)
+        dropped = saved(found.where("component_id <> doc_id").select(F.col("doc_id").alias("_row")), "dropped", keep=True)
+    return rows.join(dropped, "_row", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])

@@ -2,12 +2,35 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from parcelyard.session import new_run_folder
 
 
-def saved(df: DataFrame, name: str) -> DataFrame:
+_open: list[list[str]] = []
+
+
+@contextmanager
+def removed_afterwards(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that are saved inside the block when it ends.
+
+    What is needed later must be saved with ``keep``, so that no lazy frame
+    still reads the others.
+    """
+    _open.append([])
+    try:
+        yield
+    finally:
+        hadoop = spark.sparkContext._jsc.hadoopConfiguration()
+        for path in _open.pop():
+            folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(hadoop).delete(folder, True)
+
+
+def saved(df: DataFrame, name: str, keep: bool = False) -> DataFrame:
     """Write a frame to the shared working folder and read it back.
 
     Later steps then start from the files, whichever executors are lost, and
@@ -16,4 +39,6 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     spark: SparkSession = df.sparkSession
     path = f"{new_run_folder(spark, 'llm')}/{name}"
     df.write.parquet(path)
+    if _open and not keep:
+        _open[-1].append(path)
     return spark.read.schema(df.schema).parquet(path)
