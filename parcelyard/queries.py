@@ -265,6 +265,34 @@ def late_delivery_causes(spark: SparkSession, source_dir: str) -> DataFrame:
     return causes(wh.orders, wh.items)
 
 
+def build_fact_order_backlog(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the daily backlog fact: open orders per zone, by stage, and overdue ones."""
+    from parcelyard.plans.monitoring import order_backlog
+    wh = _written(spark, source_dir, "fact_order_backlog")
+    return wh.materialize("fact_order_backlog", order_backlog(wh.orders, wh.customer_zips, wh.zip_lookup, wh.cal))
+
+
+def monitor_daily_volumes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days on which a landed table holds far fewer or far more rows than in the weeks before."""
+    from parcelyard.plans.monitoring import daily_volumes
+    dated = {"shop_orders": "order_purchase_timestamp", "delivery_attempts": "attempt_timestamp", "weather_daily": "date"}
+    return daily_volumes({t: read_table(spark, source_dir, t).select(F.to_date(c)) for t, c in dated.items()})
+
+
+def repeat_purchase_after_late_delivery(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of customers who buy again, for late and for punctual first orders."""
+    from parcelyard.plans.customer_return import repeat_purchase_after_late_delivery as returns
+    wh = _lazy(spark, source_dir)
+    return returns(wh.orders, wh.raw("customers"))
+
+
+def driver_daily_distance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Kilometres between the stops of each driver's day."""
+    from parcelyard.operators.geo import within_bounds
+    wh = _lazy(spark, source_dir)
+    return capacity.driver_daily_distance(wh.attempts, wh.orders, wh.customer_zips, staging.stage_geolocation(within_bounds(wh.raw("geolocation"))))
+
+
 def run_ingestion(spark: SparkSession, source_dir: str) -> DataFrame:
     """Two ingestion runs into one log: before and after the weather landing table exists."""
     from parcelyard.plans.ingestion_runs import ingest_run, run_report
