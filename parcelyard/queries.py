@@ -293,6 +293,18 @@ def driver_daily_distance(spark: SparkSession, source_dir: str) -> DataFrame:
     return capacity.driver_daily_distance(wh.attempts, wh.orders, wh.customer_zips, staging.stage_geolocation(within_bounds(wh.raw("geolocation"))))
 
 
+def predict_late_delivery(spark: SparkSession, source_dir: str, cutoff: dt.datetime = dt.datetime(2018, 5, 1),
+                          end: dt.datetime = dt.datetime(2018, 9, 1)) -> DataFrame:
+    """Learn from orders delivered before ``cutoff``, save the model, and score the orders placed from then on."""
+    from pyspark.ml import PipelineModel
+    from parcelyard.plans.late_risk import known_at_purchase, learn_late_risk, score_late_risk
+    wh = _lazy(spark, source_dir)
+    known = known_at_purchase(wh.orders, wh.raw("customers"), wh.items)
+    path = f"{new_run_folder(spark, 'late_risk')}/model"
+    learn_late_risk(known, cutoff).write().save(path)
+    return score_late_risk(known, PipelineModel.load(path), cutoff, end)
+
+
 def run_ingestion(spark: SparkSession, source_dir: str) -> DataFrame:
     """Two ingestion runs into one log: before and after the weather landing table exists."""
     from parcelyard.plans.ingestion_runs import ingest_run, run_report
