@@ -305,6 +305,15 @@ def predict_late_delivery(spark: SparkSession, source_dir: str, cutoff: dt.datet
     return score_late_risk(known, PipelineModel.load(path), cutoff, end)
 
 
+def forecast_zone_orders(spark: SparkSession, source_dir: str, cutoff: dt.date = DEMO_CUTOFF.date()) -> DataFrame:
+    """Expected orders of each zone for each of the 28 days from ``cutoff`` on."""
+    from parcelyard.operators.lifecycle import attach_zone
+    from parcelyard.plans import demand_forecast as demand
+    wh = _written(spark, source_dir, "demand_forecast")
+    counts = wh.materialize("zone_day_orders", demand.zone_day_counts(attach_zone(wh.orders, wh.customer_zips, wh.zip_lookup), cutoff))
+    return demand.forecast_zone_orders(counts, demand.special_days(wh.holidays, wh.campaigns), cutoff)
+
+
 def run_ingestion(spark: SparkSession, source_dir: str) -> DataFrame:
     """Two ingestion runs into one log: before and after the weather landing table exists."""
     from parcelyard.plans.ingestion_runs import ingest_run, run_report
