@@ -12,6 +12,7 @@ Parts between such places repeat often, and each is aligned once per task.
 from __future__ import annotations
 
 import hashlib
+import os
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -42,9 +43,10 @@ def _byte_signs() -> dict[int, int]:
 
 
 class _Parts:
-    """Aligned parts of texts: tokens on both sides, groups as text and linked id pairs with their number."""
+    """Aligned parts of texts: tokens on both sides, groups as text, and linked id pairs and their numbers as bytes."""
 
     def __init__(self, a_definition: str, b_model: bytes):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks fill the cores already
         self.a = Tokenizer.from_str(a_definition)
         self.a.encode_special_tokens = True
         self.b = sentencepiece.SentencePieceProcessor(model_proto=b_model)
@@ -66,21 +68,28 @@ class _Parts:
 
     def learn(self, parts: list[str]) -> None:
         """Align new parts; one that a tokeniser doesn't give back byte for byte gets None."""
-        if len(self.known) > KEPT_PARTS:
-            self.known.clear()
+        if len(self.known) > KEPT_PARTS:  # parts that came up again are likely to do so once more
+            self.known = {p: self.known[p] for p in parts if p in self.known}
         new = [p for p in parts if p not in self.known]
         for k in range(0, len(new), 5000):  # the libraries' results are large
             some = new[k:k + 5000]
             left = [x.ids for x in self.a.encode_batch_fast(some, add_special_tokens=False)]
             right = [self.last_space if p == " " else ids for p, ids in zip(some, self.b.encode([p[1:] for p in some], num_threads=1))]
-            fine = [self._exact(*row) for row in zip(some, left, right)]
+            fine = self._exact(some, left, right)
             self.known.update((p, None) for p, ok in zip(some, fine) if not ok)
             rows = [row for row, ok in zip(zip(some, left, right), fine) if ok]
             if rows:
                 self._align(*zip(*rows))
 
-    def _exact(self, part: str, a: list[int], b: list[int]) -> bool:
-        return b"".join([self.a_bytes[x] for x in a]) == part.encode() == b"".join([self.b_bytes[x] for x in b])
+    def _exact(self, parts: list[str], left: list[list[int]], right: list[list[int]]) -> list[bool]:
+        """Which parts both sides give back byte for byte."""
+        whole = [part.encode() for part in parts]
+        fine = [True] * len(parts)
+        for side, known in ((left, self.a_bytes), (right, self.b_bytes)):
+            given = [b"".join([known[x] for x in ids]) for ids in side]
+            if given != whole:
+                fine = [ok and x == y for ok, x, y in zip(fine, given, whole)]
+        return fine
 
     def _align(self, parts: tuple[str], left: tuple[list[int]], right: tuple[list[int]]) -> None:
         """Cut all parts at once where tokens of both sides end."""
@@ -101,10 +110,10 @@ class _Parts:
         partners = np.bincount(y >> 32, minlength=len(cuts))
         size = partners[x >> 32]
         other = places((np.cumsum(partners) - partners)[x >> 32], size)
-        pairs = (np.repeat((x & 0xFFFFFFFF) << 32, size) | y[other] & 0xFFFFFFFF).tolist()
-        times = (np.repeat(x_times, size) * y_times[other]).tolist()
+        pairs = (np.repeat((x & 0xFFFFFFFF) << 32, size) | y[other] & 0xFFFFFFFF).tobytes()
+        times = (np.repeat(x_times, size) * y_times[other]).tobytes()
         part_end = np.searchsorted(cuts, a_end[np.cumsum(n_a) - 1]) + 1  # groups up to the end of each part
-        pair_end = np.searchsorted(np.repeat(x >> 32, size), part_end).tolist()
+        pair_end = (8 * np.searchsorted(np.repeat(x >> 32, size), part_end)).tolist()  # eight bytes each
         word_end, n_groups = np.cumsum(n_a + n_b).tolist(), np.diff(part_end, prepend=0).tolist()
         rows = zip(parts, n_a.tolist(), n_b.tolist(), n_groups, [0, *word_end], word_end, [0, *pair_end], pair_end)
         for part, i, j, groups, w, w_end, p, p_end in rows:
@@ -116,7 +125,7 @@ def _parts(a_definition: str, b_model: bytes) -> _Parts:
     return _Parts(a_definition, b_model)
 
 
-_NONE = (0, 0, 0, "", [], [])
+_NONE = (0, 0, 0, "", b"", b"")
 
 _BLOCK = pa.schema([
     ("block", pa.string()), ("keys", pa.list_(pa.string())), ("groups", pa.list_(pa.string())), ("counts", pa.binary()),
@@ -159,8 +168,8 @@ def _aligned(part: Texts, copies: np.ndarray, known: _Parts, whole_groups: bool)
     text = np.repeat(np.arange(len(part)), np.diff(bounds))
     number, text = number[good[text]], text[good[text]]
     bounds = np.searchsorted(text, np.arange(len(part) + 1))
-    size = np.array([len(f[4]) for f in found], dtype=np.int64)
-    flat = np.fromiter(chain.from_iterable(f[4] for f in found), dtype=np.int64, count=int(size.sum()))
+    size = np.array([len(f[4]) for f in found], dtype=np.int64) // 8
+    flat = np.frombuffer(b"".join([f[4] for f in found]), dtype=np.int64)
     pairs, which = np.unique(flat, return_inverse=True)
     # Each text holds a pair once, however often it occurs there.
     once = np.unique(text * len(words) + number)
@@ -170,7 +179,7 @@ def _aligned(part: Texts, copies: np.ndarray, known: _Parts, whole_groups: bool)
     documents = np.zeros(len(pairs), dtype=np.int64)
     np.add.at(documents, holds % max(len(pairs), 1), copies[holds // max(len(pairs), 1)])
     return {"keys": [keys], "groups": [groups], "counts": [counts.tobytes()], "parts": [_narrow(number)], "bounds": [bounds.astype(np.int64).tobytes()],
-            "which": [_narrow(which)], "times": [np.fromiter(chain.from_iterable(f[5] for f in found), dtype=np.int64, count=len(flat)).tobytes()],
+            "which": [_narrow(which)], "times": [b"".join([f[5] for f in found])],
             "sizes": [_narrow(size)], "pairs": [pairs], "documents": [documents]}
 
 
