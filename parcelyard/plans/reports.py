@@ -50,7 +50,7 @@ def order_by_rank(df: DataFrame, col: str, values: tuple[str, ...]) -> DataFrame
 def _order_kpi_aggs(breach_name: str, delay_name: str) -> list[Column]:
     delivered = _delivered()
     return [
-        F.count_distinct("order_id").alias("total_orders"),
+        F.count("order_id").alias("total_orders"),  # the fact has one row per order
         safe_ratio(F.count_if(F.col("is_successful_flag")), F.count_if(F.col("is_eligible_flag")),
                    100, 2).alias("last_mile_completion_rate_pct"),
         safe_ratio(F.count_if(delivered & F.col("estimated_delivery_breach_flag")),
