@@ -23,6 +23,7 @@ WEIGHTS = (3, 1, 2)
 SHARE = 1.5
 MOST = 2.0
 BLOCK_WORDS = 128
+LEAST_BLOCKS = 64  # small sources get shorter blocks, so that whole blocks come near any target
 SHARD_SLOTS = 4096
 BUCKET = 4_000
 SEED = 17
@@ -78,19 +79,20 @@ class Mixture:
         self.columns = docs.columns
         # Ids may repeat or be null, so a number of its own leads from each piece back to its row.
         self.docs = docs = saved(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
-        self.block_words, self.shard_slots, self.seed = block_words, shard_slots, seed
+        self.shard_slots, self.seed = shard_slots, seed
         size = F.size(F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(WORD), F.lit(0))).cast("bigint")
         sizes = saved(docs.select("_row", "doc_id", "source", size.alias("size"), F.xxhash64("text").alias("print")), "sizes")
-        blocks = F.ceil(F.col("source_size") / block_words)
+        length = F.greatest(F.least(F.lit(block_words), F.floor(F.col("source_size") / LEAST_BLOCKS)), F.lit(1))
+        blocks = F.ceil(F.col("source_size") / length)
         quota = F.coalesce(F.round(F.col("target") * blocks / F.nullif("source_size", F.lit(0))), F.lit(0))
         self.sources = saved(source_targets(sizes, weights, share, most).select(
-            "*", blocks.alias("blocks"), quota.cast("bigint").alias("slots")), "sources")
+            "*", length.alias("block_words"), blocks.alias("blocks"), quota.cast("bigint").alias("slots")), "sources")
         self.stretches = saved(self._stretches(sizes), "stretches")
 
     def _stretches(self, sizes: DataFrame) -> DataFrame:
         """Each row's place in the word stream of its source."""
         rows = sizes.join(self.sources, sizes["source"].eqNullSafe(self.sources["source"])).select(
-            "_row", "doc_id", sizes["source"], "size", "print", "source_no", "source_size", "target",
+            "_row", "doc_id", sizes["source"], "size", "print", "source_no", "source_size", "target", "block_words",
             F.pmod(F.xxhash64("doc_id", "size"), F.ceil(F.col("rows") / BUCKET)).alias("bucket"))
         totals = rows.groupBy("source_no", "bucket").agg(F.sum("size").alias("bucket_size"))
         earlier = Window.partitionBy("source_no").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
@@ -98,7 +100,7 @@ class Mixture:
         within = Window.partitionBy("source_no", "bucket").orderBy("doc_id", "size", "print", "_row").rowsBetween(Window.unboundedPreceding, 0)
         rows = rows.withColumn("upto", F.sum("size").over(within))
         return rows.join(totals, ["source_no", "bucket"]).select(
-            "_row", "doc_id", "source", "source_no", "size", "source_size", "target",
+            "_row", "doc_id", "source", "source_no", "size", "source_size", "target", "block_words",
             (F.col("offset") + F.col("upto") - F.col("size")).alias("start"))
 
     def slots(self) -> DataFrame:
@@ -125,7 +127,7 @@ class Mixture:
         ``_row``, ``source_no`` and ``start`` name a document's stretch;
         ``first`` and ``words`` give the part of it.
         """
-        length, end = self.block_words, F.col("start") + F.col("size")
+        length, end = F.col("block_words"), F.col("start") + F.col("size")
         parts = (self.stretches.where("size > 0")
                  .withColumn("block", F.explode(F.sequence(F.floor(F.col("start") / length), F.floor((end - 1) / length))))
                  .withColumn("low", F.greatest("start", F.col("block") * length))

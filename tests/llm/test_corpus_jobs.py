@@ -224,3 +224,15 @@ def test_empty_tables(docs):
     assert mixing.Mixture(none).taken().count() == 0
     assert hilbert.assign_shards(none).count() == 0
     assert passage_dedup.repeated_passages(none).count() == 0
+
+
+def test_small_sources_come_near_their_targets(spark):
+    docs = spark.createDataFrame([(k, source, "word " * words) for k, (source, words) in enumerate([("a", 9), ("a", 11), ("b", 30), ("b", 3), ("c", 900), ("d", 1)])],
+                                 "doc_id bigint, source string, text string")
+    mixture = mixing.Mixture(docs)
+    rows = mixture.taken().collect()
+    for source in "abcd":
+        some = [r for r in rows if r.source == source]
+        assert abs(sum(r.taken for r in some) - some[0].target) <= max(1, some[0].target / 64)
+        assert all(r.taken <= 2 * r.size for r in some)
+    assert sum(len(r.text.split()) for r in mixture.documents().collect()) == sum(r.taken for r in rows)
