@@ -1,5 +1,7 @@
 """Corpus operators against brute force on small rows made up for the tests."""
 
+import glob
+import os
 import random
 import re
 import zlib
@@ -11,6 +13,7 @@ import pytest
 import corpus_pipeline
 from parcelyard.llm import byte_bpe, exact_dedup, golomb, hilbert, line_crf, mixing, ngram_join, passage_dedup, quality_rules
 from parcelyard.llm.components import connected_components
+from parcelyard.session import checkpoint_root
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 TEXTS = [None, "", " ", "Same text", "same TEXT", "é É", "a b c d a b c d", "one\n\none\ntwo # |", "word " * 3000, "x" * 5000]
@@ -126,6 +129,26 @@ def test_components_of_a_path(spark):
     assert {r.component for r in connected_components(edges).collect()} == {0, 100}
 
 
+def test_components_match_brute_force(spark):
+    rng = random.Random(5)
+    edges = [(rng.randrange(300), rng.randrange(300)) for _ in range(170)] + [(k, 400) for k in range(401, 450)] + [(500, 500)]
+    least = {k: k for edge in edges for k in edge}
+    for _ in least:
+        for u, v in edges:
+            least[u] = least[v] = min(least[u], least[v])
+    got = connected_components(spark.createDataFrame(edges * 2, "u bigint, v bigint")).collect()
+    assert sorted(map(tuple, got)) == sorted(least.items())
+
+
+def test_similarity_join_leaves_only_what_its_result_reads(spark):
+    folder = f"{checkpoint_root(spark).removeprefix('file:')}/parcelyard/llm/*/*"
+    before = set(glob.glob(folder))
+    rows = [(k, f"one two three four five six seven {k // 2}") for k in range(40)]
+    got = ngram_join.similar_texts(spark.createDataFrame(rows, "doc_id bigint, text string"), 4, 85)
+    assert {os.path.basename(path) for path in set(glob.glob(folder)) - before} == {"texts", "classes", "components"}
+    assert sorted((r.doc_id, r.component_id) for r in got.collect()) == [(k, k - k % 2) for k in range(40)]
+
+
 def test_merges_by_rank():
     ranks = {bytes([k]): k for k in range(256)} | {b"ab": 256, b"bc": 257, b"abc": 258, b"aa": 259}
     assert byte_bpe.merge_word(b"xabcb", ranks) == [120, 258, 98]
