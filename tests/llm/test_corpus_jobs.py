@@ -149,6 +149,16 @@ def test_similarity_join_leaves_only_what_its_result_reads(spark):
     assert sorted((r.doc_id, r.component_id) for r in got.collect()) == [(k, k - k % 2) for k in range(40)]
 
 
+def test_repeated_passages_leave_only_what_their_result_reads(spark):
+    folder = f"{checkpoint_root(spark).removeprefix('file:')}/parcelyard/llm/*/*"
+    before = set(glob.glob(folder))
+    text = " ".join(f"w{k}" for k in range(60))
+    rows = [(1, text), (2, "before " + text), (3, text + " after")]
+    got = passage_dedup.repeated_passages(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    assert {os.path.basename(path) for path in set(glob.glob(folder)) - before} == {"found"}
+    assert sorted((r.doc_id, r.repeated_words, r.removed_words) for r in got.collect()) == [(1, 60, 0), (2, 61, 61), (3, 61, 61)]
+
+
 def test_merges_by_rank():
     ranks = {bytes([k]): k for k in range(256)} | {b"ab": 256, b"bc": 257, b"abc": 258, b"aa": 259}
     assert byte_bpe.merge_word(b"xabcb", ranks) == [120, 258, 98]
