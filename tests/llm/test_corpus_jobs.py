@@ -269,3 +269,13 @@ def test_small_sources_come_near_their_targets(spark):
         assert abs(sum(r.taken for r in some) - some[0].target) <= max(1, some[0].target / 64)
         assert all(r.taken <= 2 * r.size for r in some)
     assert sum(len(r.text.split()) for r in mixture.documents().collect()) == sum(r.taken for r in rows)
+
+
+def test_lines_that_occur_once_are_never_joined(spark):
+    """Copies, a near copy and single lines; only the first three are joined, once each."""
+    rows = [(1, 0, 0, 9, 11), (2, 1, 0, 9, 11), (3, 2, 5, 9, 12), (4, 3, 0, 9, 13), (5, 4, 0, 9, 14)]
+    lines = spark.createDataFrame(rows, "doc_id bigint, row bigint, first int, words int, node bigint")
+    groups = spark.createDataFrame([(12, 11)], "node bigint, component bigint")
+    found = passage_dedup._repeated_lines(lines, groups)
+    assert sorted((r.doc_id, r.first, r.component, r.kept) for r in found.collect()) == [(1, 0, 11, True), (2, 0, 11, False), (3, 5, 11, False)]
+    assert "LeftOuter" not in found._jdf.queryExecution().optimizedPlan().toString()
