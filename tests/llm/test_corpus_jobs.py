@@ -4,6 +4,7 @@ import glob
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -13,6 +14,7 @@ import pytest
 import corpus_pipeline
 from parcelyard.llm import byte_bpe, exact_dedup, golomb, hilbert, line_crf, mixing, ngram_join, passage_dedup, quality_rules
 from parcelyard.llm.components import connected_components
+from parcelyard.llm.tables import REMOVE_SHUFFLES, removed_afterwards, saved
 from parcelyard.session import checkpoint_root
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -159,6 +161,23 @@ def test_repeated_passages_leave_only_what_their_result_reads(spark):
     assert sorted((r.doc_id, r.repeated_words, r.removed_words) for r in got.collect()) == [(1, 60, 0), (2, 61, 61), (3, 61, 61)]
 
 
+def test_saved_tables_leave_no_shuffle_files(spark):
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffle_files():
+        return {path for folder in disk.localDirsString() for path in glob.glob(f"{folder}/*/shuffle_*")}
+
+    before, setting = shuffle_files(), spark.conf.get(REMOVE_SHUFFLES, None)
+    with removed_afterwards(spark):
+        table = saved(spark.range(1000).selectExpr("id % 10 as k").groupBy("k").count(), "counts")
+        assert sorted(map(tuple, table.collect())) == [(k, 100) for k in range(10)]
+    until = time.monotonic() + 5  # Spark removes them in the background
+    while shuffle_files() - before and time.monotonic() < until:
+        time.sleep(0.1)
+    assert not shuffle_files() - before
+    assert spark.conf.get(REMOVE_SHUFFLES, None) == setting
+
+
 def test_merges_by_rank():
     ranks = {bytes([k]): k for k in range(256)} | {b"ab": 256, b"bc": 257, b"abc": 258, b"aa": 259}
     assert byte_bpe.merge_word(b"xabcb", ranks) == [120, 258, 98]
